@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from sentinela.config import ALL_STATES, ANALYSIS_START, DEFAULT_AS_OF, DEFAULT_WEEK_HI, DEFAULT_WEEK_LO, run_dir
 from sentinela.plans import evolution as E
+from sentinela.plans import incremental as I
 from sentinela.plans import quality as Q
 from sentinela.plans import registry as R
 from sentinela.plans import severe as S
 from sentinela.plans import testing as T
 from sentinela.sources import sinks
+from sentinela.sources.store import path_exists
 from sentinela.sources.tables import Tables
 
 
@@ -325,3 +327,92 @@ def facility_management(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facility_join_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return S.facility_join_misses(t.severe_cases, t.health_facilities, t.legal_natures)
+
+
+# ------------------------------------------------------------- incremental
+
+# Default split points of the incremental jobs: receipt time and feed date.
+DEFAULT_RECEIPT_CUT = "2021-07-01T00:00:00Z"
+DEFAULT_REVISION_CUT = "2021-01-01"
+
+
+def tests_municipality_week_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    cut: str = DEFAULT_RECEIPT_CUT,
+    as_of=DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Build the municipal test table from rows received before ``cut``, then merge the rest.
+
+    Rerunning either step finds its commit record and merges nothing twice.
+    """
+    t = Tables(spark, tables_dir)
+    store = I.MunicipalTestStore(spark, _out(spark, "tests_municipality_week_merge", out_dir), ANALYSIS_START, as_of)
+    store.merge_received(t.test_notifications, None, cut)
+    store.merge_received(t.test_notifications, cut, None)
+    return store.table(t.municipality_registry)
+
+
+def evolution_state_week_upsert(
+    spark: SparkSession, tables_dir: str, cut: str = DEFAULT_REVISION_CUT, out_dir: str | None = None
+) -> DataFrame:
+    """Build the state evolution from days before ``cut``, then apply the whole feed as a revision."""
+    t = Tables(spark, tables_dir)
+    store = I.StateEvolutionStore(spark, _out(spark, "evolution_state_week_upsert", out_dir))
+    daily = t.state_daily_cases
+    store.apply(f"before-{cut}", daily.where(F.col("date") < F.lit(cut).cast("date")), t.population_estimates)
+    store.apply("full-feed", daily, t.population_estimates)
+    return store.table().select("week_start", "uf", "casos", "obitos", "incidencia_variacao", "mortalidade_variacao")
+
+
+# ---------------------------------------------------------------- refresh
+
+REFRESH_TABLES = ["tests_municipality_week", "tests_state_week", "evolution_state_week", "evolution_municipality_week"]
+
+
+def refresh_all(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the four published tables from the current inputs.
+
+    All four go to a new version folder; the state test table is built from
+    the municipal table just written. The version is published (a record in
+    ``_published``) only after every table is written, so a failed step
+    leaves the previously published outputs as they were.
+    """
+    import datetime as dt
+    import uuid
+
+    root = _out(spark, "refresh_all", out_dir)
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    vdir = f"{root}/versions/{version}"
+    t = Tables(spark, tables_dir)
+    municipal = _municipal(t, ANALYSIS_START, as_of)
+    paths = {name: f"{vdir}/{name}" for name in REFRESH_TABLES}
+    sinks.write_csv(municipal, paths["tests_municipality_week"])
+    written_municipal = sinks.reload_csv(spark, paths["tests_municipality_week"], municipal.schema)
+    state = T.tests_state_week(written_municipal, ANALYSIS_START, as_of)
+    sinks.write_semicolon(state, paths["tests_state_week"], single_file=True)
+    sinks.write_semicolon(_state_weekly(t), paths["evolution_state_week"], single_file=True)
+    sinks.write_semicolon(
+        E.evolution_municipality_week(t.city_daily_cases, t.population_estimates), paths["evolution_municipality_week"]
+    )
+    spark.range(1).select(
+        F.lit(version).alias("version"), F.current_timestamp().alias("published_at")
+    ).coalesce(1).write.mode("overwrite").json(f"{root}/_published/{version}")
+    counts = None
+    for name in REFRESH_TABLES:
+        sep = "," if name == "tests_municipality_week" else ";"
+        c = sinks.read_delimited_text(spark, paths[name], sep).agg(F.count(F.lit(1)).alias("linhas"))
+        c = c.select(F.lit(name).alias("tabela"), "linhas")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
+def published_version(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the latest published refresh version under ``root``."""
+    if not path_exists(spark, f"{root}/_published"):
+        return spark.createDataFrame([], "version string, published_at timestamp")
+    recs = spark.read.json(f"{root}/_published/*")
+    return recs.agg(F.max_by("version", "published_at").alias("version"), F.max("published_at").alias("published_at"))
