@@ -12,6 +12,7 @@ from sentinela.functions.calendar import parse_day_first_date, week_key_columns,
 from sentinela.operators import filters
 from sentinela.operators.aggregates import dense_class_counts
 from sentinela.operators.windows import with_share
+from sentinela.sources.text_files import LATIN1, read_csv_locale
 
 DATE_COLUMNS = ["DT_NOTIFIC", "DT_SIN_PRI", "DT_INTERNA", "DT_ENTUTI"]
 
@@ -125,3 +126,17 @@ def facility_join_misses(severe: DataFrame, facilities: DataFrame, legal_natures
         F.count_if(code.isNull()).alias("sem_codigo"),
         F.count_if(code.isNotNull() & F.col("CO_CNES").isNull()).alias("sem_estabelecimento"),
     )
+
+
+# Declared types of the raw severe-case extract; every other column stays text.
+EXTRACT_TYPES = {"caso_id": "bigint", "CLASSI_FIN": "int", "HOSPITAL": "int", "UTI": "int"}
+EXTRACT_COLUMNS = ["caso_id", "DT_NOTIFIC", "SG_UF_NOT", "CO_UNI_NOT", "CLASSI_FIN", "HOSPITAL", "UTI"]
+
+
+def read_severe_extract(spark, path: str, encoding: str = LATIN1) -> DataFrame:
+    """The raw extract as it arrives: semicolon-separated Latin-1 text with a header.
+
+    Columns bind by header name; integer columns are converted with
+    ``try_cast`` (a non-numeric field becomes null), dates stay text.
+    """
+    return read_csv_locale(spark, path, EXTRACT_TYPES, EXTRACT_COLUMNS, encoding=encoding, null_values=("",))

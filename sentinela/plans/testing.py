@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentinela.config import ALL_STATES, ANALYSIS_START, DEFAULT_AS_OF, DEFAULT_WEEK_HI, DEFAULT_WEEK_LO
 from sentinela.functions import classify as K
@@ -16,10 +17,33 @@ from sentinela.operators.aggregates import COUNT_COLUMNS, outcome_count_columns,
 from sentinela.operators.reshape import unpivot
 from sentinela.operators.windows import rank_by_latest_value
 from sentinela.plans.registry import municipality_dimension
+from sentinela.sources.text_files import scan_file_set
 
 # Default name pattern of the notification source files.
 NOTIFICATION_FILE_PATTERN = r"^dados-.*\.csv$"
 
+# Declared layout of the notification source files (the file name becomes ``arquivo``).
+NOTIFICATION_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("notificacao_id", T.LongType()),
+        T.StructField("arquivo", T.StringType()),
+        T.StructField("dataNotificacao", T.StringType()),
+        T.StructField("municipioIBGE", T.StringType()),
+        T.StructField("tipoTeste", T.StringType()),
+        T.StructField("resultadoTeste", T.StringType()),
+    ]
+)
+
+
+def scan_notification_files(spark, root: str, pattern: str = NOTIFICATION_FILE_PATTERN, schema=NOTIFICATION_FILE_SCHEMA) -> DataFrame:
+    """Every notification file under ``root`` whose name matches ``pattern``, typed.
+
+    A file whose header does not carry the declared columns in the declared
+    order fails the read.
+    """
+    return scan_file_set(spark, root, schema, pattern, name_column="arquivo")
+
+
 MUNICIPAL_COLUMNS = [
     "week_start",
     "ano_epi",

@@ -76,6 +76,8 @@ def write_csv(
         .option("emptyValue", '""')
         .option("encoding", encoding)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

@@ -57,6 +57,8 @@ def read_delimited_text(
         .option("sep", sep)
         .option("encoding", encoding)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
     )
@@ -137,6 +139,8 @@ def scan_file_set(
         .option("sep", sep)
         .option("encoding", encoding)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
         .option("nullValue", null_values[0] if null_values else None)
         .csv(root)
