@@ -62,18 +62,19 @@ def parse_iso_date(x: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` text, or the date part of an ISO timestamp, as a date.
 
     Other text (day-first dates, junk, impossible days) gives null. The date
-    part is taken as written, without shifting time zones.
+    part is taken as written, without shifting time zones. The shape is
+    checked first, then the ten characters go through the plain string-to-date
+    cast, which is much cheaper than a formatter-based parse.
     """
     x = _col(x)
-    return F.when(
-        x.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(x, 1, 10), "yyyy-MM-dd")
-    )
+    return F.when(x.rlike(ISO_DATE_PATTERN), F.substring(x, 1, 10).try_cast("date"))
 
 
 def parse_day_first_date(x: Column | str) -> Column:
-    """Day-first ``dd/MM/yyyy`` text as a date; anything else is null."""
+    """Day-first ``dd/MM/yyyy`` text as a date; anything else (``31/02/2020``) is null."""
     x = _col(x)
-    return F.when(x.rlike(DAY_FIRST_PATTERN), F.try_to_date(x, "dd/MM/yyyy"))
+    iso = F.concat(F.substring(x, 7, 4), F.lit("-"), F.substring(x, 4, 2), F.lit("-"), F.substring(x, 1, 2))
+    return F.when(x.rlike(DAY_FIRST_PATTERN), iso.try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:

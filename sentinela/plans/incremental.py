@@ -51,7 +51,7 @@ def combine_counts() -> list[Column]:
 
 def municipal_table_from_counts(counts: DataFrame, registry: DataFrame) -> DataFrame:
     """The published municipal table from stored partial counts."""
-    with_last = TT._attach_week_last_day(counts, [], True)
+    with_last = TT._attach_week_last_day(counts, [])
     out = TT.join_registry_keep_all(with_last, registry).withColumns(week_key_columns("week_start"))
     return out.select(*TT.MUNICIPAL_COLUMNS)
 

@@ -3,7 +3,7 @@ tables built on them (week ranges, KPIs, outcome series, positivity matrix)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,16 +105,14 @@ def _week_group_counts(rows: DataFrame, type_expr, keys: list[str], confirmed: b
     )
 
 
-def _attach_week_last_day(agg: DataFrame, keys: list[str], small_keys: bool) -> DataFrame:
+def _attach_week_last_day(agg: DataFrame, keys: list[str]) -> DataFrame:
     """``ultimo_dia_semana``: the latest kept day of the week over all groups of ``keys``.
 
-    Computed on the aggregated groups (one row per week) and joined back, so
-    raw rows are never gathered by week.
+    A window over the aggregated groups (weeks x municipalities x types), so
+    the raw rows are scanned once and never gathered by week.
     """
-    last = agg.groupBy(*keys, "week_start").agg(F.max("_ultimo").alias("ultimo_dia_semana"))
-    if small_keys:
-        last = F.broadcast(last)
-    return agg.join(last, [*keys, "week_start"], "inner").drop("_ultimo")
+    w = Window.partitionBy(*keys, "week_start")
+    return agg.withColumn("ultimo_dia_semana", F.max("_ultimo").over(w)).drop("_ultimo")
 
 
 def weekly_municipal_counts(
@@ -126,7 +124,7 @@ def weekly_municipal_counts(
     """Counts per week, municipality code (unmatched included) and two-way test type."""
     rows = kept_notifications(notifications, start, as_of, True, file_pattern)
     agg = _week_group_counts(rows, K.test_type_two_way("tipoTeste"), [], True)
-    return _attach_week_last_day(agg, [], True)
+    return _attach_week_last_day(agg, [])
 
 
 def join_registry_keep_all(counts: DataFrame, registry: DataFrame) -> DataFrame:
@@ -163,7 +161,7 @@ def tests_municipality_week_keep_unknown(
     rows = kept_notifications(notifications, start, as_of, True, None)
     rows = rows.where(F.col("tipoTeste").isNotNull())
     agg = _week_group_counts(rows, K.test_type_two_way("tipoTeste"), [], True)
-    agg = _attach_week_last_day(agg, [], True)
+    agg = _attach_week_last_day(agg, [])
     out = agg.join(municipality_dimension(registry), "municipio_ibge", "left").withColumns(
         week_key_columns("week_start")
     )
@@ -180,7 +178,7 @@ def tests_municipality_week_by_file(
     """
     rows = kept_notifications(notifications, start, as_of, False, None)
     agg = _week_group_counts(rows, K.test_type_three_way("tipoTeste"), ["arquivo"], False)
-    agg = _attach_week_last_day(agg, ["arquivo"], False)
+    agg = _attach_week_last_day(agg, ["arquivo"])
     out = agg.join(municipality_dimension(registry), "municipio_ibge", "left").withColumns(
         week_key_columns("week_start")
     )
