@@ -305,14 +305,14 @@ def severe_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def severe_by_diagnosis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly counts by state and diagnosis, written as a Parquet counts table."""
-    df = S.severe_by_diagnosis(_enriched(Tables(spark, tables_dir)))
+    df = S.severe_by_diagnosis(S.severe_cases_from(Tables(spark, tables_dir).severe_cases))
     path = f"{_out(spark, 'severe_by_diagnosis', out_dir)}/srag_sem_uf_classificacao"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def severe_dense_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.severe_dense_counts(_enriched(Tables(spark, tables_dir)))
+    return S.severe_dense_counts(S.severe_cases_from(Tables(spark, tables_dir).severe_cases))
 
 
 def severe_by_management(spark: SparkSession, tables_dir: str, uf: str = "RJ") -> DataFrame:

@@ -46,8 +46,7 @@ def severe_with_facilities(
 
     Keeps ``CO_CNES`` (null when the facility code matched nothing).
     """
-    rows = severe.withColumns({c: parse_day_first_date(c) for c in DATE_COLUMNS})
-    rows = filters.date_range(rows, "DT_NOTIFIC", start)
+    rows = severe_cases_from(severe, start)
     nat = legal_natures.select("CO_NATUREZA_JUR", "DS_NATUREZA_JUR")
     # The legal-nature list is a fixed code table; the facility registry is
     # left to the planner, which broadcasts it only below its size threshold.
@@ -63,31 +62,49 @@ def severe_enriched(severe: DataFrame, facilities: DataFrame, legal_natures: Dat
     return severe_with_facilities(severe, facilities, legal_natures, start).select(*ENRICHED_COLUMNS)
 
 
-def _weekly_rows(enriched: DataFrame) -> DataFrame:
-    return enriched.select(
-        "SG_UF_NOT",
-        week_start("DT_NOTIFIC").alias("week_start"),
-        "DT_NOTIFIC",
-        K.diagnosis_class("CLASSI_FIN").alias("CLASSI_FIN"),
-        "GESTAO",
-        K.icu_class("UTI").alias("UTI"),
-    )
+def severe_cases_from(severe: DataFrame, start=ANALYSIS_START) -> DataFrame:
+    """Cases notified from ``start`` with parsed dates, without the facility lookups.
+
+    Facility codes and legal-nature codes are unique in their registries, so the
+    lookups never add or drop case rows; reports that use no facility column
+    start here and skip both joins.
+    """
+    rows = severe.withColumns({c: parse_day_first_date(c) for c in DATE_COLUMNS})
+    return filters.date_range(rows, "DT_NOTIFIC", start)
+
+
+def _daily_counts(cases: DataFrame, keys: list[str]) -> DataFrame:
+    """Cases per key, week and notification day: the one pass over the case rows.
+
+    Counts per class, the week's first day and its number of distinct days are
+    all derived from this small table; it is referenced several times and the
+    planner reuses its shuffle.
+    """
+    rows = cases.select(*keys, week_start("DT_NOTIFIC").alias("week_start"), "DT_NOTIFIC")
+    return rows.groupBy(*keys, "week_start", "DT_NOTIFIC").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _week_extent(rows: DataFrame) -> DataFrame:
+def _week_extent(daily: DataFrame) -> DataFrame:
     """First notification day and number of distinct notification days per week (one row per week)."""
-    return rows.groupBy("week_start").agg(
+    return daily.groupBy("week_start").agg(
         F.min("DT_NOTIFIC").alias("DT_INICIO_SEM_NOT"), F.count_distinct("DT_NOTIFIC").cast("int").alias("N_DIAS_SEMANA")
     )
 
 
-def severe_by_diagnosis(enriched: DataFrame, report_start=SEVERE_REPORT_START) -> DataFrame:
-    """Counts per state, week and diagnosis, without the latest week and early weeks."""
-    rows = _weekly_rows(enriched)
-    counts = rows.groupBy("SG_UF_NOT", "week_start", "CLASSI_FIN").agg(F.count(F.lit(1)).alias("n"))
+def _diagnosis_cases(cases: DataFrame) -> DataFrame:
+    return cases.select("SG_UF_NOT", "DT_NOTIFIC", K.diagnosis_class("CLASSI_FIN").alias("CLASSI_FIN"))
+
+
+def severe_by_diagnosis(cases: DataFrame, report_start=SEVERE_REPORT_START) -> DataFrame:
+    """Counts per state, week and diagnosis, without the latest week and early weeks.
+
+    ``cases`` are enriched cases, or :func:`severe_cases_from` rows (same counts).
+    """
+    daily = _daily_counts(_diagnosis_cases(cases), ["SG_UF_NOT", "CLASSI_FIN"])
+    counts = daily.groupBy("SG_UF_NOT", "week_start", "CLASSI_FIN").agg(F.sum("n").alias("n"))
     # One row per week: bounded by the calendar.
-    counts = counts.join(F.broadcast(_week_extent(rows)), "week_start", "inner")
-    latest = rows.agg(F.max("week_start").alias("_latest"))
+    counts = counts.join(F.broadcast(_week_extent(daily)), "week_start", "inner")
+    latest = daily.agg(F.max("week_start").alias("_latest"))
     counts = counts.crossJoin(F.broadcast(latest)).where(F.col("week_start") < F.col("_latest"))
     counts = counts.where(F.col("DT_INICIO_SEM_NOT") >= F.lit(str(report_start)).cast("date"))
     return counts.withColumns(week_key_columns("week_start")).select(
@@ -95,9 +112,9 @@ def severe_by_diagnosis(enriched: DataFrame, report_start=SEVERE_REPORT_START) -
     )
 
 
-def severe_dense_counts(enriched: DataFrame) -> DataFrame:
+def severe_dense_counts(cases: DataFrame) -> DataFrame:
     """Counts of every diagnosis class for each observed state and week, zeros included."""
-    rows = _weekly_rows(enriched)
+    rows = _diagnosis_cases(cases).withColumn("week_start", week_start("DT_NOTIFIC"))
     dense = dense_class_counts(rows, ["SG_UF_NOT", "week_start"], "CLASSI_FIN", K.DIAGNOSIS_LEVELS)
     return dense.withColumns(week_key_columns("week_start")).select(
         "SG_UF_NOT", "week_start", "ano_epi", "semana_epi", "CLASSI_FIN", "n"
@@ -106,10 +123,12 @@ def severe_dense_counts(enriched: DataFrame) -> DataFrame:
 
 def severe_by_management(enriched: DataFrame, uf: str = "RJ") -> DataFrame:
     """Hospitalised cases of one state by full week, management and ICU use, with shares."""
-    cases = enriched.where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1))
-    rows = _weekly_rows(cases)
-    ext = _week_extent(rows).where(F.col("N_DIAS_SEMANA") == 7)
-    counts = rows.groupBy("SG_UF_NOT", "week_start", "GESTAO", "UTI").agg(F.count(F.lit(1)).alias("n"))
+    cases = enriched.where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1)).select(
+        "SG_UF_NOT", "DT_NOTIFIC", "GESTAO", K.icu_class("UTI").alias("UTI")
+    )
+    daily = _daily_counts(cases, ["SG_UF_NOT", "GESTAO", "UTI"])
+    ext = _week_extent(daily).where(F.col("N_DIAS_SEMANA") == 7)
+    counts = daily.groupBy("SG_UF_NOT", "week_start", "GESTAO", "UTI").agg(F.sum("n").alias("n"))
     counts = counts.join(F.broadcast(ext), "week_start", "inner")
     counts = with_share(counts, "n", ["week_start", "UTI"], "prop")
     return counts.withColumns(week_key_columns("week_start")).select(

@@ -81,7 +81,9 @@ class GroupStore:
             merge(old, new_rows).select(*self.schema.names).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)
         (
-            staged.write.mode("overwrite")
+            # One file per touched partition.
+            staged.repartition(self.partition_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
             .parquet(self.table_path)
