@@ -15,6 +15,7 @@ from sentinela.operators import filters
 from sentinela.operators.aggregates import flow_and_stock
 from sentinela.operators.windows import rank_by_latest_value, with_relative_to_peak, with_trailing_mean
 from sentinela.plans.registry import state_population
+from sentinela.operators.joins import attach_one_row
 
 WEEKLY_COLUMNS = [
     "week_start",
@@ -194,7 +195,7 @@ def evolution_state_trend_map(weekly: DataFrame, hi=DEFAULT_WEEK_HI) -> DataFram
     )
     finite = F.when(~F.isnan("variacao_pct") & (F.abs("variacao_pct") != float("inf")), F.abs("variacao_pct"))
     top = rows.agg(F.max(finite).alias("max_abs"))
-    return rows.crossJoin(F.broadcast(top))
+    return attach_one_row(rows, top)
 
 
 def evolution_municipal_alternate_weeks(municipal: DataFrame, prefix: str = "2", lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:

@@ -48,9 +48,14 @@ def unknown_municipality_notifications(
 ) -> DataFrame:
     """Weekly count per reported state of notifications whose code is missing or unknown."""
     rows = kept_notifications(notifications, start, as_of)
+    # Counted per code first: a hot code becomes one row per week and state
+    # before it meets the registry, whatever join the planner picks.
+    per_code = rows.groupBy(week_start("data").alias("week_start"), "estado", "municipioIBGE").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     ids = registry.select(F.col("id").cast("string").alias("_code"))
-    unknown = rows.join(ids, rows["municipioIBGE"] == ids["_code"], "left_anti")
-    agg = unknown.groupBy(week_start("data").alias("week_start"), "estado").agg(F.count(F.lit(1)).alias("notificacoes"))
+    unknown = per_code.join(ids, per_code["municipioIBGE"] == ids["_code"], "left_anti")
+    agg = unknown.groupBy("week_start", "estado").agg(F.sum("_n").alias("notificacoes"))
     return agg.withColumns(week_key_columns("week_start")).select("week_start", "ano_epi", "semana_epi", "estado", "notificacoes")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentinela.sources.text_files import cast_declared, read_delimited_text
+from sentinela.operators.joins import attach_one_row
 
 
 def _is_fractional(dt: T.DataType) -> bool:
@@ -128,11 +129,11 @@ def write_and_reload(
 def with_snapshot_date(df: DataFrame, date_col: str, name: str = "snapshot_date") -> DataFrame:
     """Attach the latest ``date_col`` of the whole table to every row.
 
-    The maximum is a one-row aggregate joined back by a broadcast cross join,
-    so no row moves and no value passes through the driver.
+    The maximum is a one-row aggregate joined onto every row by a broadcast
+    join, so no row moves and no value passes through the driver.
     """
     latest = df.agg(F.max(date_col).alias(name))
-    return df.crossJoin(F.broadcast(latest))
+    return attach_one_row(df, latest)
 
 
 def write_dated_snapshot(
