@@ -212,30 +212,43 @@ def municipality_size_class(place_daily: DataFrame) -> DataFrame:
     return pop.withColumn("porte", K.size_class("populacao"))
 
 
-def evolution_size_class(place_daily: DataFrame, prefix: str | None = "2") -> DataFrame:
+def city_regions(population: DataFrame) -> DataFrame:
+    """One region per municipality code of the population table."""
+    return population.groupBy(F.col("ibge").alias("city_ibge_code")).agg(F.min("region").alias("regiao"))
+
+
+def evolution_size_class(place_daily: DataFrame, prefix: str | None = "2", regions: DataFrame | None = None) -> DataFrame:
     """Daily counts and rates per size class with 7-row trailing means.
 
     The class population covers every classified member, whether or not it
     reported on a given day. Municipalities without population are left out.
+    With ``regions`` (code -> ``regiao``) the series is split by region as
+    well; members without a region form their own group.
     """
+    group = ["porte"] if regions is None else ["regiao", "porte"]
     cities = filters.code_prefix(place_daily.where(F.col("place_type") == "city"), "city_ibge_code", prefix)
     classes = municipality_size_class(cities).where(F.col("populacao").isNotNull())
-    class_pop = classes.groupBy("porte").agg(sum0("populacao").alias("populacao_porte"))
-    members = classes.select("city_ibge_code", "porte")
+    if regions is not None:
+        classes = classes.join(regions, "city_ibge_code", "left")
+    class_pop = classes.groupBy(*group).agg(sum0("populacao").alias("populacao_porte"))
+    members = classes.select("city_ibge_code", *group)
     daily = (
         cities.select("city_ibge_code", F.col("date").alias("data"), "new_confirmed", "new_deaths")
         .join(members, "city_ibge_code", "inner")
-        .groupBy("porte", "data")
+        .groupBy(*group, "data")
         .agg(sum0("new_confirmed").alias("casos"), sum0("new_deaths").alias("obitos"))
     )
-    # Four classes: bounded, safe to broadcast.
-    daily = daily.join(F.broadcast(class_pop), "porte", "inner")
+    # Classes (by region): bounded, safe to broadcast; null regions match each other.
+    class_pop = F.broadcast(class_pop.select(*[F.col(c).alias(f"_{c}") for c in group], "populacao_porte"))
+    daily = daily.join(class_pop, [daily[c].eqNullSafe(class_pop[f"_{c}"]) for c in group], "inner").drop(
+        *[f"_{c}" for c in group]
+    )
     daily = daily.withColumns(
         {"incidencia": per_100k("casos", "populacao_porte"), "mortalidade": per_100k("obitos", "populacao_porte")}
     )
     daily = with_trailing_mean(
         daily,
-        ["porte"],
+        group,
         "data",
         {
             "casos_media7": "casos",
@@ -245,7 +258,7 @@ def evolution_size_class(place_daily: DataFrame, prefix: str | None = "2") -> Da
         },
     )
     return daily.select(
-        "porte",
+        *group,
         "data",
         "populacao_porte",
         "casos",

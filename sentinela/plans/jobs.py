@@ -263,6 +263,12 @@ def evolution_size_class(spark: SparkSession, tables_dir: str, prefix: str = "2"
     return sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True)
 
 
+def evolution_size_class_by_region(spark: SparkSession, tables_dir: str, prefix: str | None = None) -> DataFrame:
+    """Daily size-class series per region (region of each municipality from the population table)."""
+    t = Tables(spark, tables_dir)
+    return E.evolution_size_class(t.place_daily_cases, prefix, E.city_regions(t.population_estimates))
+
+
 def municipality_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-municipality summary, saved as a comma snapshot named after its latest update."""
     df = E.municipality_summary(Tables(spark, tables_dir).city_daily_cases)
