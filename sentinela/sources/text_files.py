@@ -168,9 +168,9 @@ def flatten_struct(df: DataFrame, paths: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(p).alias(alias) for alias, p in paths.items()])
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A JSON array (or one object per line) of nested records."""
-    reader = spark.read.option("multiLine", True)
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None, array: bool = True) -> DataFrame:
+    """Nested JSON records: one JSON array per file (``array``), or one object per line."""
+    reader = spark.read.option("multiLine", array)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
