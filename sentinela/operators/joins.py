@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table (a global aggregate) to every row.
+def with_column_max(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Attach the largest value of ``col`` over the whole table to every row.
 
-    A broadcast hash join on a constant key: the single row is shipped to
-    every task and no row of ``df`` moves.
+    The distinct values of ``col`` (days or weeks: bounded by the calendar)
+    get their maximum from a window over that small table, which is then
+    broadcast and joined back on ``col`` itself (null-safe), so no fact row
+    moves and nothing passes through the driver.
     """
-    key = "__one_row_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    values = df.select(F.col(col).alias("_v")).distinct()
+    values = values.withColumn(name, F.max("_v").over(Window.partitionBy()))
+    values = F.broadcast(values)
+    return df.join(values, df[col].eqNullSafe(values["_v"]), "inner").drop("_v")

@@ -15,7 +15,6 @@ from sentinela.operators import filters
 from sentinela.operators.aggregates import flow_and_stock
 from sentinela.operators.windows import rank_by_latest_value, with_relative_to_peak, with_trailing_mean
 from sentinela.plans.registry import state_population
-from sentinela.operators.joins import attach_one_row
 
 WEEKLY_COLUMNS = [
     "week_start",
@@ -194,8 +193,8 @@ def evolution_state_trend_map(weekly: DataFrame, hi=DEFAULT_WEEK_HI) -> DataFram
         K.trend_class("mortalidade_variacao").alias("classe"),
     )
     finite = F.when(~F.isnan("variacao_pct") & (F.abs("variacao_pct") != float("inf")), F.abs("variacao_pct"))
-    top = rows.agg(F.max(finite).alias("max_abs"))
-    return attach_one_row(rows, top)
+    # One row per state: a window over the whole (small) frame.
+    return rows.withColumn("max_abs", F.max(finite).over(Window.partitionBy()))
 
 
 def evolution_municipal_alternate_weeks(municipal: DataFrame, prefix: str = "2", lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:

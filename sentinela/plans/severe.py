@@ -13,7 +13,7 @@ from sentinela.operators import filters
 from sentinela.operators.aggregates import dense_class_counts
 from sentinela.operators.windows import with_share
 from sentinela.sources.text_files import LATIN1, read_csv_locale
-from sentinela.operators.joins import attach_one_row
+from sentinela.operators.joins import with_column_max
 
 DATE_COLUMNS = ["DT_NOTIFIC", "DT_SIN_PRI", "DT_INTERNA", "DT_ENTUTI"]
 
@@ -105,8 +105,7 @@ def severe_by_diagnosis(cases: DataFrame, report_start=SEVERE_REPORT_START) -> D
     counts = daily.groupBy("SG_UF_NOT", "week_start", "CLASSI_FIN").agg(F.sum("n").alias("n"))
     # One row per week: bounded by the calendar.
     counts = counts.join(F.broadcast(_week_extent(daily)), "week_start", "inner")
-    latest = daily.agg(F.max("week_start").alias("_latest"))
-    counts = attach_one_row(counts, latest).where(F.col("week_start") < F.col("_latest"))
+    counts = with_column_max(counts, "week_start", "_latest").where(F.col("week_start") < F.col("_latest"))
     counts = counts.where(F.col("DT_INICIO_SEM_NOT") >= F.lit(str(report_start)).cast("date"))
     return counts.withColumns(week_key_columns("week_start")).select(
         "SG_UF_NOT", "week_start", "ano_epi", "semana_epi", "CLASSI_FIN", "DT_INICIO_SEM_NOT", "N_DIAS_SEMANA", "n"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentinela.sources.text_files import cast_declared, read_delimited_text
-from sentinela.operators.joins import attach_one_row
+from sentinela.operators.joins import with_column_max
 
 
 def _is_fractional(dt: T.DataType) -> bool:
@@ -129,11 +129,10 @@ def write_and_reload(
 def with_snapshot_date(df: DataFrame, date_col: str, name: str = "snapshot_date") -> DataFrame:
     """Attach the latest ``date_col`` of the whole table to every row.
 
-    The maximum is a one-row aggregate joined onto every row by a broadcast
-    join, so no row moves and no value passes through the driver.
+    The maximum comes from the distinct dates (bounded by the calendar) and is
+    joined back by date, so no row moves and no value passes through the driver.
     """
-    latest = df.agg(F.max(date_col).alias(name))
-    return attach_one_row(df, latest)
+    return with_column_max(df, date_col, name)
 
 
 def write_dated_snapshot(
