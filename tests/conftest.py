@@ -47,6 +47,5 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return f"{os.path.dirname(data_root())}/{os.path.basename(data_root())}/odd" if os.path.isdir(
-        f"{data_root()}/odd"
-    ) else f"{data_root()}/odd"
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"

@@ -24,12 +24,13 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
     assert_same_rows(df, cols, rows)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["tests_municipality_week", "tests_state_week", "evolution_state_week", "evolution_municipality_week", "severe_by_diagnosis"],
-)
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
-    con = duck.connect(odd_dir)
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck.connect(odd_dir)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_odd_rows_match_reference_sql(spark, odd_dir, odd_con, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    cols, rows = duck.run(con, reference_sql()[name])
+    cols, rows = duck.run(odd_con, reference_sql()[name])
     assert_same_rows(df, cols, rows)
