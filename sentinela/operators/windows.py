@@ -71,3 +71,13 @@ def attach_group_extent(df: DataFrame, group: list[str], date_col: str, aggs: di
     """
     ext = df.groupBy(*group).agg(*[c.alias(n) for n, c in aggs.items()])
     return df.join(F.broadcast(ext), group, "left")
+
+
+def with_position(df: DataFrame, entity: list[str], order: str, name: str = "posicao") -> DataFrame:
+    """1-based position of each row in its series ordered by ``order`` (nulls last).
+
+    Row order is not kept by distributed tables, so a sorted series carries
+    its order as a column.
+    """
+    w = Window.partitionBy(*entity).orderBy(F.col(order).asc_nulls_last())
+    return df.withColumn(name, F.row_number().over(w).cast("int"))
