@@ -51,16 +51,16 @@ def rank_by_latest_value(
     """Rank entities ascending by the value of each one's latest period with a value.
 
     Ties go by entity name (ascending, or descending when asked); entities
-    without any value rank last. The ranking runs on one row per entity and
-    is joined back; the entity table is small by construction.
+    without any value rank last. Every row of an entity carries its rank.
+    The latest value comes from a window per entity; the ranking is a
+    ``dense_rank`` over all rows, so ``df`` must be aggregated rows (entity by
+    period, e.g. states by weeks), whose number is bounded.
     """
-    latest = df.groupBy(entity).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(period))).alias("_latest")
-    )
+    latest = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(period))).over(Window.partitionBy(entity))
     tie = F.col(entity).desc() if descending_ties else F.col(entity).asc()
-    w = Window.orderBy(F.col("_latest").asc_nulls_last(), tie)
-    ranked = latest.select(entity, F.row_number().over(w).cast("int").alias(name))
-    return df.join(F.broadcast(ranked), entity, "left")
+    ranked = df.withColumn("_latest", latest)
+    order = Window.orderBy(F.col("_latest").asc_nulls_last(), tie)
+    return ranked.withColumn(name, F.dense_rank().over(order).cast("int")).drop("_latest")
 
 
 def attach_group_extent(df: DataFrame, group: list[str], date_col: str, aggs: dict[str, Column]) -> DataFrame:

@@ -3,7 +3,7 @@ weekly counts by diagnosis, and hospitalised cases by management and ICU use."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.config import ANALYSIS_START, SEVERE_REPORT_START
@@ -13,7 +13,6 @@ from sentinela.operators import filters
 from sentinela.operators.aggregates import dense_class_counts
 from sentinela.operators.windows import with_share
 from sentinela.sources.text_files import LATIN1, read_csv_locale
-from sentinela.operators.joins import with_column_max
 
 DATE_COLUMNS = ["DT_NOTIFIC", "DT_SIN_PRI", "DT_INTERNA", "DT_ENTUTI"]
 
@@ -75,21 +74,25 @@ def severe_cases_from(severe: DataFrame, start=ANALYSIS_START) -> DataFrame:
 
 
 def _daily_counts(cases: DataFrame, keys: list[str]) -> DataFrame:
-    """Cases per key, week and notification day: the one pass over the case rows.
+    """Cases per key, week and notification day, with the week's first day and day count.
 
-    Counts per class, the week's first day and its number of distinct days are
-    all derived from this small table; it is referenced several times and the
-    planner reuses its shuffle.
+    The one pass over the case rows. The week extent (earliest day, distinct
+    days, over all keys) comes from windows over this small table
+    (keys x weeks x at most 7 days), so nothing is joined back.
     """
     rows = cases.select(*keys, week_start("DT_NOTIFIC").alias("week_start"), "DT_NOTIFIC")
-    return rows.groupBy(*keys, "week_start", "DT_NOTIFIC").agg(F.count(F.lit(1)).alias("n"))
+    daily = rows.groupBy(*keys, "week_start", "DT_NOTIFIC").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("week_start")
+    return daily.withColumns(
+        {
+            "DT_INICIO_SEM_NOT": F.min("DT_NOTIFIC").over(w),
+            "N_DIAS_SEMANA": F.size(F.collect_set("DT_NOTIFIC").over(w)).cast("int"),
+        }
+    )
 
 
-def _week_extent(daily: DataFrame) -> DataFrame:
-    """First notification day and number of distinct notification days per week (one row per week)."""
-    return daily.groupBy("week_start").agg(
-        F.min("DT_NOTIFIC").alias("DT_INICIO_SEM_NOT"), F.count_distinct("DT_NOTIFIC").cast("int").alias("N_DIAS_SEMANA")
-    )
+def _weekly_counts(daily: DataFrame, keys: list[str]) -> DataFrame:
+    return daily.groupBy(*keys, "week_start", "DT_INICIO_SEM_NOT", "N_DIAS_SEMANA").agg(F.sum("n").alias("n"))
 
 
 def _diagnosis_cases(cases: DataFrame) -> DataFrame:
@@ -101,12 +104,13 @@ def severe_by_diagnosis(cases: DataFrame, report_start=SEVERE_REPORT_START) -> D
 
     ``cases`` are enriched cases, or :func:`severe_cases_from` rows (same counts).
     """
-    daily = _daily_counts(_diagnosis_cases(cases), ["SG_UF_NOT", "CLASSI_FIN"])
-    counts = daily.groupBy("SG_UF_NOT", "week_start", "CLASSI_FIN").agg(F.sum("n").alias("n"))
-    # One row per week: bounded by the calendar.
-    counts = counts.join(F.broadcast(_week_extent(daily)), "week_start", "inner")
-    counts = with_column_max(counts, "week_start", "_latest").where(F.col("week_start") < F.col("_latest"))
-    counts = counts.where(F.col("DT_INICIO_SEM_NOT") >= F.lit(str(report_start)).cast("date"))
+    keys = ["SG_UF_NOT", "CLASSI_FIN"]
+    counts = _weekly_counts(_daily_counts(_diagnosis_cases(cases), keys), keys)
+    # States x weeks x three classes: a bounded table, one window over it.
+    counts = counts.withColumn("_latest", F.max("week_start").over(Window.partitionBy()))
+    counts = counts.where(
+        (F.col("week_start") < F.col("_latest")) & (F.col("DT_INICIO_SEM_NOT") >= F.lit(str(report_start)).cast("date"))
+    )
     return counts.withColumns(week_key_columns("week_start")).select(
         "SG_UF_NOT", "week_start", "ano_epi", "semana_epi", "CLASSI_FIN", "DT_INICIO_SEM_NOT", "N_DIAS_SEMANA", "n"
     )
@@ -126,10 +130,8 @@ def severe_by_management(enriched: DataFrame, uf: str = "RJ") -> DataFrame:
     cases = enriched.where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1)).select(
         "SG_UF_NOT", "DT_NOTIFIC", "GESTAO", K.icu_class("UTI").alias("UTI")
     )
-    daily = _daily_counts(cases, ["SG_UF_NOT", "GESTAO", "UTI"])
-    ext = _week_extent(daily).where(F.col("N_DIAS_SEMANA") == 7)
-    counts = daily.groupBy("SG_UF_NOT", "week_start", "GESTAO", "UTI").agg(F.sum("n").alias("n"))
-    counts = counts.join(F.broadcast(ext), "week_start", "inner")
+    keys = ["SG_UF_NOT", "GESTAO", "UTI"]
+    counts = _weekly_counts(_daily_counts(cases, keys), keys).where(F.col("N_DIAS_SEMANA") == 7)
     counts = with_share(counts, "n", ["week_start", "UTI"], "prop")
     return counts.withColumns(week_key_columns("week_start")).select(
         "SG_UF_NOT", "week_start", "ano_epi", "semana_epi", "GESTAO", "UTI", "DT_INICIO_SEM_NOT", "N_DIAS_SEMANA", "n", "prop"

@@ -128,17 +128,14 @@ def weekly_municipal_counts(
 
 
 def join_registry_keep_all(counts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Keep groups of registry municipalities and add one null row per silent municipality.
+    """Keep groups of registry municipalities; a silent municipality gets one row of nulls.
 
-    Written as an inner join plus an anti join so the registry, the small
-    side, can be broadcast to both; the preserved side of an outer join could
-    not be.
+    One left join with the registry as the preserved side: the aggregated
+    counts (weeks x municipalities x types) are what moves, the raw
+    notifications are read once, and groups of unknown codes drop out.
     """
     dim = municipality_dimension(registry)
-    matched = counts.join(dim, "municipio_ibge", "inner")
-    seen = counts.select("municipio_ibge").distinct()
-    silent = dim.join(seen, "municipio_ibge", "left_anti")
-    return matched.unionByName(silent, allowMissingColumns=True)
+    return dim.join(counts, "municipio_ibge", "left")
 
 
 def tests_municipality_week(
