@@ -322,7 +322,8 @@ def severe_dense_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def severe_by_management(spark: SparkSession, tables_dir: str, uf: str = "RJ") -> DataFrame:
-    return S.severe_by_management(_enriched(Tables(spark, tables_dir)), uf)
+    t = Tables(spark, tables_dir)
+    return S.severe_by_management(t.severe_cases, t.health_facilities, t.legal_natures, uf)
 
 
 def facility_management(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +333,7 @@ def facility_management(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def facility_join_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return S.facility_join_misses(t.severe_cases, t.health_facilities, t.legal_natures)
+    return S.facility_join_misses(t.severe_cases, t.health_facilities)
 
 
 # ------------------------------------------------------------- incremental

@@ -3,12 +3,13 @@ weekly counts by diagnosis, and hospitalised cases by management and ICU use."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.config import ANALYSIS_START, SEVERE_REPORT_START
 from sentinela.functions import classify as K
 from sentinela.functions.calendar import parse_day_first_date, week_key_columns, week_start
+from sentinela.functions.numeric import sum0
 from sentinela.operators import filters
 from sentinela.operators.aggregates import dense_class_counts
 from sentinela.operators.windows import with_share
@@ -39,21 +40,33 @@ def facility_management(facilities: DataFrame, legal_natures: DataFrame) -> Data
     return out.select("CO_CNES", "CO_NATUREZA_JUR", "DS_NATUREZA_JUR", K.management("DS_NATUREZA_JUR").alias("GESTAO"))
 
 
+def _facilities_with_nature(facilities: DataFrame, legal_natures: DataFrame) -> DataFrame:
+    """Facility code, name and legal nature with its label."""
+    nat = legal_natures.select("CO_NATUREZA_JUR", "DS_NATUREZA_JUR")
+    # The legal-nature list is a fixed code table; the facility registry is
+    # left to the planner, which broadcasts it only below its size threshold.
+    return facilities.select("CO_CNES", "NO_FANTASIA", "CO_NATUREZA_JUR").join(
+        F.broadcast(nat), "CO_NATUREZA_JUR", "left"
+    )
+
+
+def _facility_code(c: str = "CO_UNI_NOT") -> Column:
+    """The case's facility code as text, the type of the registry key."""
+    return F.col(c).cast("string")
+
+
 def severe_with_facilities(
     severe: DataFrame, facilities: DataFrame, legal_natures: DataFrame, start=ANALYSIS_START
 ) -> DataFrame:
     """Cases from ``start`` with parsed day-first dates, joined to facility and legal nature.
 
-    Keeps ``CO_CNES`` (null when the facility code matched nothing).
+    Keeps ``CO_CNES`` (null when the facility code matched nothing). This is
+    the row-level lookup; reports that only count cases per facility attribute
+    aggregate first and join the counts (see :func:`severe_by_management`).
     """
     rows = severe_cases_from(severe, start)
-    nat = legal_natures.select("CO_NATUREZA_JUR", "DS_NATUREZA_JUR")
-    # The legal-nature list is a fixed code table; the facility registry is
-    # left to the planner, which broadcasts it only below its size threshold.
-    fac = facilities.select("CO_CNES", "NO_FANTASIA", "CO_NATUREZA_JUR").join(
-        F.broadcast(nat), "CO_NATUREZA_JUR", "left"
-    )
-    joined = rows.join(fac, rows["CO_UNI_NOT"].cast("string") == fac["CO_CNES"], "left")
+    fac = _facilities_with_nature(facilities, legal_natures)
+    joined = rows.join(fac, _facility_code() == fac["CO_CNES"], "left")
     return joined.withColumn("GESTAO", K.management("DS_NATUREZA_JUR"))
 
 
@@ -73,15 +86,17 @@ def severe_cases_from(severe: DataFrame, start=ANALYSIS_START) -> DataFrame:
     return filters.date_range(rows, "DT_NOTIFIC", start)
 
 
-def _daily_counts(cases: DataFrame, keys: list[str]) -> DataFrame:
+def _daily_counts(cases: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
     """Cases per key, week and notification day, with the week's first day and day count.
 
-    The one pass over the case rows. The week extent (earliest day, distinct
-    days, over all keys) comes from windows over this small table
+    The one pass over the case rows (or over counted rows when ``weight``
+    names their count column). The week extent (earliest day, distinct days,
+    over all keys) comes from windows over this small table
     (keys x weeks x at most 7 days), so nothing is joined back.
     """
-    rows = cases.select(*keys, week_start("DT_NOTIFIC").alias("week_start"), "DT_NOTIFIC")
-    daily = rows.groupBy(*keys, "week_start", "DT_NOTIFIC").agg(F.count(F.lit(1)).alias("n"))
+    rows = cases.select(*keys, week_start("DT_NOTIFIC").alias("week_start"), "DT_NOTIFIC", *([weight] if weight else []))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    daily = rows.groupBy(*keys, "week_start", "DT_NOTIFIC").agg(n.alias("n"))
     w = Window.partitionBy("week_start")
     return daily.withColumns(
         {
@@ -125,27 +140,52 @@ def severe_dense_counts(cases: DataFrame) -> DataFrame:
     )
 
 
-def severe_by_management(enriched: DataFrame, uf: str = "RJ") -> DataFrame:
-    """Hospitalised cases of one state by full week, management and ICU use, with shares."""
-    cases = enriched.where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1)).select(
-        "SG_UF_NOT", "DT_NOTIFIC", "GESTAO", K.icu_class("UTI").alias("UTI")
+def severe_by_management(
+    severe: DataFrame, facilities: DataFrame, legal_natures: DataFrame, uf: str = "RJ", start=ANALYSIS_START
+) -> DataFrame:
+    """Hospitalised cases of one state by full week, management and ICU use, with shares.
+
+    Management depends on the facility alone, so the cases are first counted
+    per facility code, notification day and ICU class, and only those counts
+    meet the facility registry: the join moves at most facilities x days rows
+    whatever the number of cases, and a facility holding a large share of the
+    cases is one row per day, not a hot join key. Facility and legal-nature
+    codes are unique, so the lookup neither adds nor drops counted cases.
+    """
+    cases = severe_cases_from(severe, start).where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1))
+    per_facility = cases.groupBy(
+        "SG_UF_NOT", "DT_NOTIFIC", _facility_code().alias("_codigo"), K.icu_class("UTI").alias("UTI")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    fac = _facilities_with_nature(facilities, legal_natures).select("CO_CNES", "DS_NATUREZA_JUR")
+    counted = per_facility.join(fac, per_facility["_codigo"] == fac["CO_CNES"], "left").withColumn(
+        "GESTAO", K.management("DS_NATUREZA_JUR")
     )
     keys = ["SG_UF_NOT", "GESTAO", "UTI"]
-    counts = _weekly_counts(_daily_counts(cases, keys), keys).where(F.col("N_DIAS_SEMANA") == 7)
+    counts = _weekly_counts(_daily_counts(counted, keys, weight="_n"), keys).where(F.col("N_DIAS_SEMANA") == 7)
     counts = with_share(counts, "n", ["week_start", "UTI"], "prop")
     return counts.withColumns(week_key_columns("week_start")).select(
         "SG_UF_NOT", "week_start", "ano_epi", "semana_epi", "GESTAO", "UTI", "DT_INICIO_SEM_NOT", "N_DIAS_SEMANA", "n", "prop"
     )
 
 
-def facility_join_misses(severe: DataFrame, facilities: DataFrame, legal_natures: DataFrame, start=ANALYSIS_START) -> DataFrame:
-    """Per notifying state: cases, cases without facility code, cases whose code matched nothing."""
-    rows = severe_with_facilities(severe, facilities, legal_natures, start)
-    code = F.col("CO_UNI_NOT")
-    return rows.groupBy("SG_UF_NOT").agg(
-        F.count(F.lit(1)).alias("casos"),
-        F.count_if(code.isNull()).alias("sem_codigo"),
-        F.count_if(code.isNotNull() & F.col("CO_CNES").isNull()).alias("sem_estabelecimento"),
+def facility_join_misses(severe: DataFrame, facilities: DataFrame, start=ANALYSIS_START) -> DataFrame:
+    """Per notifying state: cases, cases without facility code, cases whose code matched nothing.
+
+    Cases are counted per state and facility code before the registry lookup,
+    so the join sees one row per (state, code) instead of one per case.
+    """
+    code = _facility_code()
+    per_code = severe_cases_from(severe, start).groupBy("SG_UF_NOT", code.alias("_codigo")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    fac = facilities.select("CO_CNES")
+    joined = per_code.join(fac, per_code["_codigo"] == fac["CO_CNES"], "left")
+    n = F.col("_n")
+    missing = F.col("_codigo").isNull()
+    return joined.groupBy("SG_UF_NOT").agg(
+        sum0(n).alias("casos"),
+        sum0(F.when(missing, n)).alias("sem_codigo"),
+        sum0(F.when(~missing & F.col("CO_CNES").isNull(), n)).alias("sem_estabelecimento"),
     )
 
 
