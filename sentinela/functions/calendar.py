@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
-DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# Accepted date text, matched against the whole value: ``\z`` is the very end
+# (``$`` would also accept a final line break) and the time part of a
+# timestamp stays on one line.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[^\n]*)?\z"
+DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,8 +66,8 @@ def parse_iso_date(x: Column | str) -> Column:
 
     Other text (day-first dates, junk, impossible days) gives null. The date
     part is taken as written, without shifting time zones. The shape is
-    checked first, then the ten characters go through the plain string-to-date
-    cast, which is much cheaper than a formatter-based parse.
+    checked first, then the ten characters go through the plain
+    string-to-date cast, which is much cheaper than a formatter-based parse.
     """
     x = _col(x)
     return F.when(x.rlike(ISO_DATE_PATTERN), F.substring(x, 1, 10).try_cast("date"))

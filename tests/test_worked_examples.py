@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,37 @@ def test_date_parsing(spark):
     assert [r[0] for r in dmy.select(C.parse_day_first_date("x")).collect()] == [D(2021, 6, 8), None, None, None, None]
 
 
+def test_date_shapes_match_full_pattern(spark):
+    # Made-up odd texts: signs, spaces, line breaks, non-ASCII digits, short and long forms.
+    texts = [
+        "2021-06-08", "2021-06-08T", "2021-06-08T10:00", "2021-06-08T10:00\nx", "2021-06-08\n",
+        "2021-06-08 10:00", " 2021-06-08", "+021-06-08", "2021-6-08", "2021-06-8", "20210608",
+        "2021-13-01", "2021-02-29", "2020-02-29", "2021-06-08t10", "٢٠٢١-06-08", "2021/06/08", "",
+        "08/06/2021", "8/06/2021", "08/06/2021 ", "08/06/2021\n", "29/02/2021", "29/02/2020", "08-06-2021",
+    ]
+
+    def expected_iso(t):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?", t):
+            return None
+        try:
+            return D.fromisoformat(t[:10])
+        except ValueError:
+            return None
+
+    def expected_dmy(t):
+        if not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", t):
+            return None
+        try:
+            return D(int(t[6:10]), int(t[3:5]), int(t[0:2]))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string")
+    got = df.select("i", C.parse_iso_date("x").alias("iso"), C.parse_day_first_date("x").alias("dmy")).orderBy("i").collect()
+    assert [r.iso for r in got] == [expected_iso(t) for t in texts]
+    assert [r.dmy for r in got] == [expected_dmy(t) for t in texts]
+
+
 def test_ratio_rules(spark):
     df = spark.createDataFrame([(1.0, 0.0), (-2.0, 0.0), (0.0, 0.0), (3.0, 2.0), (None, 1.0), (1.0, None)], "a double, b double")
     got = [r[0] for r in df.select(N.ratio("a", "b")).collect()]
