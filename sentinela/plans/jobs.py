@@ -169,20 +169,37 @@ def notifications_validate(
 ) -> DataFrame:
     """Split notifications into a clean table and a quarantine with reasons.
 
-    Writes ``clean``, ``quarantine`` and ``reason_counts`` (the report of
-    rows per reason) as Parquet and returns the written quarantine.
+    The raw rows are read and checked once: every row is written with its
+    reason to ``checked``, partitioned by ``status``, so ``checked/status=clean``
+    is the clean table and ``checked/status=quarantine`` the quarantine (the
+    full rows, for inspection). ``reason_counts`` (rows per reason) is computed
+    from the quarantine partition alone. Returns the written quarantine as
+    (notificacao_id, arquivo, reason).
     """
     root = _out(spark, "notifications_validate", out_dir)
-    checked = Q.with_reason(Tables(spark, tables_dir).test_notifications, start, as_of)
-    Q.clean(checked).write.mode("overwrite").parquet(f"{root}/clean")
-    Q.quarantine(checked).write.mode("overwrite").parquet(f"{root}/quarantine")
-    quarantined = spark.read.parquet(f"{root}/quarantine")
+    checked = Q.with_status(Q.with_reason(Tables(spark, tables_dir).test_notifications, start, as_of))
+    checked.write.mode("overwrite").partitionBy("status").parquet(f"{root}/checked")
+    quarantined = Q.quarantine(_status_rows(spark, root, checked, Q.QUARANTINE))
     quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("linhas")).coalesce(1).write.mode("overwrite").parquet(
         f"{root}/reason_counts"
     )
     return quarantined
 
 
+def _status_rows(spark: SparkSession, root: str, checked: DataFrame | None, status: str) -> DataFrame:
+    """Rows of one status partition; no rows when the run wrote none of that status."""
+    path = f"{root}/checked/status={status}"
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    schema = (checked if checked is not None else spark.read.parquet(f"{root}/checked")).drop("status").schema
+    return spark.createDataFrame([], schema)
+
+
+def validated_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The clean notifications written by :func:`notifications_validate` under ``root``."""
+    return _status_rows(spark, root, None, Q.CLEAN).drop("reason")
+
+
 def unknown_municipality_notifications(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     return Q.unknown_municipality_notifications(t.test_notifications, t.municipality_registry, ANALYSIS_START, as_of)

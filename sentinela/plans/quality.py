@@ -31,6 +31,15 @@ def with_reason(notifications: DataFrame, start=ANALYSIS_START, as_of=DEFAULT_AS
     return notifications.withColumn("reason", reason)
 
 
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+
+def with_status(checked: DataFrame) -> DataFrame:
+    """Add ``status``: ``clean`` for rows without a reason, else ``quarantine``."""
+    return checked.withColumn("status", F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)))
+
+
 def quarantine(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("notificacao_id", "arquivo", "reason")
 

@@ -104,8 +104,33 @@ def test_validation_split_is_complete(spark, sf001, tmp_path):
     out = str(tmp_path / "valid")
     quarantined = jobs.notifications_validate(spark, sf001, out_dir=out)
     total = Tables(spark, sf001).test_notifications.count()
-    clean = spark.read.parquet(f"{out}/clean").count()
+    clean_rows = jobs.validated_clean(spark, out)
+    clean = clean_rows.count()
     assert clean + quarantined.count() == total
+    assert clean_rows.columns == Tables(spark, sf001).test_notifications.columns
     counts = {r.reason: r.linhas for r in spark.read.parquet(f"{out}/reason_counts").collect()}
     assert sum(counts.values()) == quarantined.count()
     assert set(counts) <= {"bad_date", "date_out_of_range", "bad_municipality"}
+
+
+def test_validation_on_odd_rows(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "valid_odd")
+    quarantined = jobs.notifications_validate(spark, odd_dir, out_dir=out)
+    raw = Tables(spark, odd_dir).test_notifications
+    assert jobs.validated_clean(spark, out).count() + quarantined.count() == raw.count()
+    assert quarantined.columns == ["notificacao_id", "arquivo", "reason"]
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_validation_without_quarantined_rows(spark, tmp_path):
+    # Made-up notifications that all pass the checks.
+    tables = tmp_path / "tables"
+    rows = [(1, "dados-a.csv", "2021-05-02", "3550308"), (2, "dados-a.csv", "2021-05-03T10:00:00Z", "3304557")]
+    spark.createDataFrame(rows, "notificacao_id bigint, arquivo string, dataNotificacao string, municipioIBGE string").write.parquet(
+        str(tables / "test_notifications.parquet")
+    )
+    out = str(tmp_path / "valid_none")
+    quarantined = jobs.notifications_validate(spark, str(tables), out_dir=out)
+    assert quarantined.count() == 0
+    assert quarantined.columns == ["notificacao_id", "arquivo", "reason"]
+    assert jobs.validated_clean(spark, out).count() == 2
