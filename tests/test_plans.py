@@ -64,3 +64,30 @@ def test_notification_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     scan = [line for line in text.splitlines() if line.startswith("ReadSchema") and "dataNotificacao" in line]
     assert scan and "idade" not in scan[0] and "recebido_em" not in scan[0]
     assert "PushedFilters: [IsNotNull(arquivo)" in text
+
+
+def _subtree(lines: list[str], i: int) -> list[str]:
+    """Lines of the plan node at ``i`` and all nodes below it."""
+    depth = len(lines[i]) - len(lines[i].lstrip(" +-:|"))
+    out = [lines[i]]
+    for line in lines[i + 1 :]:
+        if len(line) - len(line.lstrip(" +-:|")) <= depth:
+            break
+        out.append(line)
+    return out
+
+
+@pytest.mark.parametrize("name", ["severe_by_management", "facility_join_misses"])
+def test_cases_counted_before_facility_lookup(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("simple")
+    lines = [line for line in buf.getvalue().splitlines() if line.strip()]
+    joins = [i for i, line in enumerate(lines) if "Join" in line and "CO_CNES" in line]
+    assert joins, name
+    below = _subtree(lines, joins[0])
+    scan = [j for j, line in enumerate(below) if "FileScan" in line and "severe_cases" in line]
+    assert scan, name
+    # Between the facility join and the case scan there is an aggregate of the cases.
+    assert any("HashAggregate" in line for line in below[1 : scan[0]]), "\n".join(below)
