@@ -67,3 +67,22 @@ def test_refresh_all_counts_match_single_jobs(spark, sf001):
     assert got["tests_state_week"] == jobs.tests_state_week(spark, sf001).count()
     assert got["evolution_state_week"] == jobs.evolution_state_week(spark, sf001).count()
     assert got["evolution_municipality_week"] == jobs.evolution_municipality_week(spark, sf001).count()
+
+
+def test_merge_job_equals_full_build_on_odd_rows_and_reruns(spark, sf001, odd_dir, tmp_path):
+    for name, tables in [("sf", sf001), ("odd", odd_dir)]:
+        t = Tables(spark, tables)
+        full = T.tests_municipality_week(t.test_notifications, t.municipality_registry)
+        out = str(tmp_path / f"merge_{name}")
+        got = jobs.tests_municipality_week_merge(spark, tables, out_dir=out)
+        assert_same_rows(got, full.columns, full.collect())
+        # Both batches are committed already: a rerun into the same folder changes nothing.
+        again = jobs.tests_municipality_week_merge(spark, tables, out_dir=out)
+        assert_same_rows(again, full.columns, full.collect())
+
+
+def test_upsert_job_equals_full_build_on_odd_rows(spark, sf001, odd_dir, tmp_path):
+    for name, tables in [("sf", sf001), ("odd", odd_dir)]:
+        full = jobs.evolution_state_week(spark, tables)
+        got = jobs.evolution_state_week_upsert(spark, tables, out_dir=str(tmp_path / f"upsert_{name}"))
+        assert_same_rows(got, got.columns, full.select(*got.columns).collect())
