@@ -11,7 +11,8 @@ from sentinela.functions.calendar import parse_iso_date, utc_date, week_key_colu
 from sentinela.operators.filters import _date
 from sentinela.plans.testing import kept_notifications
 
-MUNICIPALITY_CODE_PATTERN = r"^[0-9]{7}$"
+# Exactly seven ASCII digits and nothing after them (``\z``, not ``$``, which allows a final line break).
+MUNICIPALITY_CODE_PATTERN = r"^[0-9]{7}\z"
 LATE_DAYS = 14
 
 

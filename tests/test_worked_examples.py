@@ -212,3 +212,22 @@ def test_report_text(spark):
         X.compact_number(F.lit(2.0), 2), X.compact_number("z", 1), X.compact_number(F.lit(10.0), 1),
     ).collect()[0]
     assert tuple(r) == ("1.234.567", "67%", "1.5", "+Inf%", "2", None, "10")
+
+
+def test_validation_reasons_on_odd_codes(spark):
+    from sentinela.plans import quality as Q
+
+    # Made-up notification rows: clean, bad date, out of range, and odd municipality codes.
+    rows = [
+        (1, "2021-05-02", "3550308", None),
+        (2, "02/05/2021", "3550308", "bad_date"),
+        (3, "2019-12-31", "3550308", "date_out_of_range"),
+        (4, "2021-05-02", "3550308\n", "bad_municipality"),
+        (5, "2021-05-02", "355030", "bad_municipality"),
+        (6, "2021-05-02", " 3550308", "bad_municipality"),
+        (7, "2021-05-02", None, "bad_municipality"),
+        (8, None, None, "bad_date"),
+    ]
+    df = spark.createDataFrame(rows, "notificacao_id long, dataNotificacao string, municipioIBGE string, want string")
+    got = Q.with_reason(df).orderBy("notificacao_id").collect()
+    assert [r.reason for r in got] == [r.want for r in got]
