@@ -66,11 +66,17 @@ def rank_by_latest_value(
 def attach_group_extent(df: DataFrame, group: list[str], date_col: str, aggs: dict[str, Column]) -> DataFrame:
     """Attach per-group aggregates (first or last observed day, distinct days) to rows.
 
-    The groups are periods (weeks), so the aggregate has one row per period
-    and is broadcast back; rows are not shuffled by period.
+    The aggregate has one row per group and is joined back on the group keys,
+    null-safe, so rows of a null group get that group's values as a window
+    would give them. The rows themselves are never gathered by group: a group
+    holding a large share of them stays spread over its tasks. The join is
+    left to the planner, which broadcasts the aggregate only below its size
+    threshold (periods such as weeks always are).
     """
     ext = df.groupBy(*group).agg(*[c.alias(n) for n, c in aggs.items()])
-    return df.join(F.broadcast(ext), group, "left")
+    ext = ext.select(*[F.col(g).alias(f"_g_{g}") for g in group], *aggs.keys())
+    cond = [df[g].eqNullSafe(ext[f"_g_{g}"]) for g in group]
+    return df.join(ext, cond, "left").drop(*[f"_g_{g}" for g in group])
 
 
 def with_position(df: DataFrame, entity: list[str], order: str, name: str = "posicao") -> DataFrame:

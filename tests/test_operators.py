@@ -56,6 +56,11 @@ def test_group_extent_and_week_filters(spark):
     )
     got = {(r.week_start, r.d): (r.first, r.last, r.days) for r in ext.collect()}
     assert got[(D(2020, 3, 1), D(2020, 3, 2))] == (D(2020, 3, 2), D(2020, 3, 7), 2)
+    assert ext.count() == df.count()
+    # Rows of a null group get that group's extent, as a window would give them.
+    nulls = df.unionByName(spark.createDataFrame([(None, D(2020, 4, 1)), (None, D(2020, 4, 3))], "week_start date, d date"))
+    ext_nulls = attach_group_extent(nulls, ["week_start"], "d", {"last": F.max("d")})
+    assert sorted(r.last for r in ext_nulls.where(F.col("week_start").isNull()).collect()) == [D(2020, 4, 3), D(2020, 4, 3)]
     # Saturday 2020-03-07 and 2020-03-14 close their weeks.
     closed = filters.closed_weeks(ext, "last").select("week_start").distinct().collect()
     assert sorted(r[0] for r in closed) == [D(2020, 3, 1), D(2020, 3, 8)]
