@@ -231,3 +231,21 @@ def test_validation_reasons_on_odd_codes(spark):
     df = spark.createDataFrame(rows, "notificacao_id long, dataNotificacao string, municipioIBGE string, want string")
     got = Q.with_reason(df).orderBy("notificacao_id").collect()
     assert [r.reason for r in got] == [r.want for r in got]
+
+
+def test_rank_uses_latest_period_with_a_value(spark):
+    # Made-up series: PB's latest week has no value, so its week 2 value (0.1) ranks it;
+    # a null state is an entity of its own.
+    rows = [
+        ("PB", 1, 0.9), ("PB", 2, 0.1), ("PB", 3, None),
+        ("RN", 1, 0.05), ("RN", 3, 0.5),
+        (None, 2, 0.3), (None, 3, 0.2),
+        ("SE", 1, None),
+    ]
+    df = spark.createDataFrame(rows, "uf string, w int, v double")
+    got = rank_by_latest_value(df, "uf", "w", "v", "pos").collect()
+    assert len(got) == len(rows)
+    ranks = {}
+    for r in got:
+        ranks.setdefault(r.uf, set()).add(r.pos)
+    assert ranks == {"PB": {1}, None: {2}, "RN": {3}, "SE": {4}}
