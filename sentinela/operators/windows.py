@@ -52,17 +52,17 @@ def rank_by_latest_value(
 
     Ties go by entity name (ascending, or descending when asked); entities
     without any value rank last. Every row of an entity carries its rank.
-    The latest value is an aggregate per entity, and only those rows (one per
-    entity: states, municipalities) are put in order; the rank is then joined
-    back by entity, null-safe, so the rows are never gathered into one task.
+    The latest value comes from a window per entity, and the ranking is a
+    ``dense_rank`` over the rows, so the table is read once (ranking one row
+    per entity and joining back would read it twice). ``df`` must therefore
+    be aggregated rows (entity by period, e.g. states by weeks), whose number
+    is bounded by the calendar and the entities, never raw facts.
     """
-    latest = df.groupBy(F.col(entity).alias("_e")).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(period))).alias("_latest")
-    )
-    tie = F.col("_e").desc() if descending_ties else F.col("_e").asc()
+    latest = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(period))).over(Window.partitionBy(entity))
+    tie = F.col(entity).desc() if descending_ties else F.col(entity).asc()
+    ranked = df.withColumn("_latest", latest)
     order = Window.orderBy(F.col("_latest").asc_nulls_last(), tie)
-    ranks = latest.select("_e", F.dense_rank().over(order).cast("int").alias(name))
-    return df.join(ranks, df[entity].eqNullSafe(ranks["_e"]), "left").drop("_e")
+    return ranked.withColumn(name, F.dense_rank().over(order).cast("int")).drop("_latest")
 
 
 def attach_group_extent(df: DataFrame, group: list[str], date_col: str, aggs: dict[str, Column]) -> DataFrame:

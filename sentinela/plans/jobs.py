@@ -298,9 +298,10 @@ def dated_snapshot_write(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Municipal summary rows stamped with their snapshot date, written to that date's partition."""
     df = E.municipality_summary(Tables(spark, tables_dir).city_daily_cases).select("ibge_id", "data_ultima_atualizacao")
     root = f"{_out(spark, 'dated_snapshot_write', out_dir)}/snapshots"
-    sinks.write_dated_snapshot(df, root, "data_ultima_atualizacao", fmt="parquet")
+    stamped = sinks.write_dated_snapshot(df, root, "data_ultima_atualizacao", fmt="parquet")
     written = spark.read.parquet(root)
-    latest = df.agg(F.max("data_ultima_atualizacao").alias("_latest"))
+    # This run's snapshot date, from the staged copy (one row: the maximum).
+    latest = stamped.select(F.col("snapshot_date").alias("_latest")).distinct()
     this_snapshot = written.join(
         F.broadcast(latest), F.col("snapshot_date").cast("date") == F.col("_latest"), "left_semi"
     )

@@ -12,7 +12,6 @@ from sentinela.functions.calendar import parse_day_first_date, week_key_columns,
 from sentinela.functions.numeric import sum0
 from sentinela.operators import filters
 from sentinela.operators.aggregates import dense_class_counts
-from sentinela.operators.joins import with_column_max
 from sentinela.operators.windows import with_share
 from sentinela.sources.text_files import LATIN1, read_csv_locale
 
@@ -122,8 +121,9 @@ def severe_by_diagnosis(cases: DataFrame, report_start=SEVERE_REPORT_START) -> D
     """
     keys = ["SG_UF_NOT", "CLASSI_FIN"]
     counts = _weekly_counts(_daily_counts(_diagnosis_cases(cases), keys), keys)
-    # The latest week comes from the distinct weeks, joined back by week.
-    counts = with_column_max(counts, "week_start", "_latest")
+    # States x weeks x three classes: a bounded table, one window over it
+    # (a join back would read the cases a second time).
+    counts = counts.withColumn("_latest", F.max("week_start").over(Window.partitionBy()))
     counts = counts.where(
         (F.col("week_start") < F.col("_latest")) & (F.col("DT_INICIO_SEM_NOT") >= F.lit(str(report_start)).cast("date"))
     )

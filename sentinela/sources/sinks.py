@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentinela.config import run_dir
 from sentinela.sources.text_files import cast_declared, read_delimited_text
 from sentinela.operators.joins import with_column_max
 
@@ -136,14 +137,21 @@ def with_snapshot_date(df: DataFrame, date_col: str, name: str = "snapshot_date"
 
 
 def write_dated_snapshot(
-    df: DataFrame, root: str, date_col: str, name: str = "snapshot_date", fmt: str = "csv"
+    df: DataFrame, root: str, date_col: str, name: str = "snapshot_date", fmt: str = "csv", staging: str | None = None
 ) -> DataFrame:
     """Write ``df`` under ``root/<name>=<latest date>``, replacing only that snapshot.
 
     Earlier snapshots in ``root`` are kept (dynamic partition overwrite).
-    Returns the rows with the snapshot date attached.
+    ``df`` is computed once: it is first written to ``staging`` (a fresh
+    folder below the shared folder unless given), and the latest date, the
+    snapshot and the returned rows all come from that written copy, so the
+    inputs of ``df`` are not read again. Returns the rows with the snapshot
+    date attached.
     """
-    stamped = with_snapshot_date(df, date_col, name)
+    spark = df.sparkSession
+    staging = staging or run_dir(spark, "dated_snapshot")
+    df.write.mode("overwrite").parquet(staging)
+    stamped = with_snapshot_date(spark.read.parquet(staging), date_col, name)
     if fmt == "csv":
         write_csv(stamped, root, partition_by=[name], mode="overwrite")
     else:
