@@ -129,12 +129,22 @@ def evolution_trend(weekly: DataFrame, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -
     )
 
 
-def evolution_peak_matrix(weekly: DataFrame, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
-    """Rates as fractions of each state's peak within the weeks, with states ranked."""
-    rows = filters.week_range(weekly, lo, hi).select("week_start", "ano_epi", "semana_epi", "uf", "mortalidade", "incidencia")
-    rows = with_relative_to_peak(
+def _relative_to_peak(weekly: DataFrame, lo, hi, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Weekly rates in ``[lo, hi]`` with their fraction of the state's peak in those weeks.
+
+    ``carry`` names further weekly columns kept on the rows, so reports built
+    on these rows need no join back to the weekly table.
+    """
+    cols = ["week_start", "ano_epi", "semana_epi", "uf", "mortalidade", "incidencia", *carry]
+    rows = filters.week_range(weekly, lo, hi).select(*cols)
+    return with_relative_to_peak(
         rows, ["uf"], {"mortalidade_relativa": "mortalidade", "incidencia_relativa": "incidencia"}
     )
+
+
+def evolution_peak_matrix(weekly: DataFrame, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
+    """Rates as fractions of each state's peak within the weeks, with states ranked."""
+    rows = _relative_to_peak(weekly, lo, hi)
     rows = rank_by_latest_value(rows, "uf", "week_start", "mortalidade_relativa", "posicao_mortalidade")
     rows = rank_by_latest_value(rows, "uf", "week_start", "incidencia_relativa", "posicao_incidencia")
     return rows.select(
@@ -151,10 +161,13 @@ def evolution_peak_matrix(weekly: DataFrame, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK
     )
 
 
-def evolution_trend_labels(peak_matrix: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Hover labels: rate with its percentage change, and rate with its share of the peak."""
-    growth_rows = weekly.select("week_start", "uf", "mortalidade_variacao")
-    rows = peak_matrix.join(growth_rows, ["week_start", "uf"], "left")
+def evolution_trend_labels(weekly: DataFrame, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
+    """Hover labels on the rows of the peak matrix.
+
+    Rate with its percentage change, and rate with its share of the peak;
+    the growth travels with the rows, so the weekly table is read once.
+    """
+    rows = _relative_to_peak(weekly, lo, hi, carry=("mortalidade_variacao",))
     rate = compact_number("mortalidade", 2)
     return rows.select(
         "week_start",

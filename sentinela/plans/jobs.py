@@ -248,8 +248,7 @@ def evolution_peak_matrix(spark: SparkSession, tables_dir: str, lo=DEFAULT_WEEK_
 
 
 def evolution_trend_labels(spark: SparkSession, tables_dir: str, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
-    weekly = _state_weekly(Tables(spark, tables_dir))
-    return E.evolution_trend_labels(E.evolution_peak_matrix(weekly, lo, hi), weekly)
+    return E.evolution_trend_labels(_state_weekly(Tables(spark, tables_dir)), lo, hi)
 
 
 def evolution_map_frame(spark: SparkSession, tables_dir: str, hi=DEFAULT_WEEK_HI) -> DataFrame:

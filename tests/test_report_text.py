@@ -23,27 +23,28 @@ def render(x, k):
     return "0" if text in ("-0", "") else text
 
 
-def test_trend_labels_match_plain_rendering(spark, sf001):
-    t = Tables(spark, sf001)
-    weekly = E.evolution_state_week(t.state_daily_cases, t.population_estimates)
-    peak = {(r.week_start, r.uf): r for r in E.evolution_peak_matrix(weekly).collect()}
-    growth = {(r.week_start, r.uf): r.mortalidade_variacao for r in weekly.collect()}
-    labels = jobs.evolution_trend_labels(spark, sf001).collect()
-    assert len(labels) == len(peak)
-    for lab in labels:
-        p = peak[(lab.week_start, lab.uf)]
-        g = growth[(lab.week_start, lab.uf)]
-        rate = render(p.mortalidade, 2)
-        if rate is None or g is None:
-            assert lab.rotulo_variacao is None
-        else:
-            sign = "+" if g >= 0 else ""
-            assert lab.rotulo_variacao == f"{p.uf}: {rate} ({sign}{render(100 * g, 1)}%)"
-        rel = p.mortalidade_relativa
-        if rate is None or rel is None:
-            assert lab.rotulo_pico is None
-        else:
-            assert lab.rotulo_pico == f"{p.uf}: {rate} ({render(100 * rel, 1)}% do pico)"
+def test_trend_labels_match_plain_rendering(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        t = Tables(spark, tables)
+        weekly = E.evolution_state_week(t.state_daily_cases, t.population_estimates)
+        peak = {(r.week_start, r.uf): r for r in E.evolution_peak_matrix(weekly).collect()}
+        growth = {(r.week_start, r.uf): r.mortalidade_variacao for r in weekly.collect()}
+        labels = jobs.evolution_trend_labels(spark, tables).collect()
+        assert len(labels) == len(peak)
+        for lab in labels:
+            p = peak[(lab.week_start, lab.uf)]
+            g = growth[(lab.week_start, lab.uf)]
+            rate = render(p.mortalidade, 2)
+            if rate is None or g is None:
+                assert lab.rotulo_variacao is None
+            else:
+                sign = "+" if g >= 0 else ""
+                assert lab.rotulo_variacao == f"{p.uf}: {rate} ({sign}{render(100 * g, 1)}%)"
+            rel = p.mortalidade_relativa
+            if rate is None or rel is None:
+                assert lab.rotulo_pico is None
+            else:
+                assert lab.rotulo_pico == f"{p.uf}: {rate} ({render(100 * rel, 1)}% do pico)"
 
 
 def test_kpi_text_matches_numbers(spark, sf001):
