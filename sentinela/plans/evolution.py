@@ -242,19 +242,17 @@ def evolution_size_class(place_daily: DataFrame, prefix: str | None = "2", regio
     classes = municipality_size_class(cities).where(F.col("populacao").isNotNull())
     if regions is not None:
         classes = classes.join(regions, "city_ibge_code", "left")
-    class_pop = classes.groupBy(*group).agg(sum0("populacao").alias("populacao_porte"))
-    members = classes.select("city_ibge_code", *group)
+    # Each member carries its class total (a window over one row per
+    # municipality), so the class table is built once and the daily rows are
+    # counted per class, total and day in one aggregation.
+    class_total = F.coalesce(F.sum("populacao").over(Window.partitionBy(*group)), F.lit(0).cast("bigint"))
+    members = classes.select("city_ibge_code", *group, class_total.alias("populacao_porte"))
     daily = (
         cities.select("city_ibge_code", F.col("date").alias("data"), "new_confirmed", "new_deaths")
         .join(members, "city_ibge_code", "inner")
-        .groupBy(*group, "data")
+        .groupBy(*group, "populacao_porte", "data")
         .agg(sum0("new_confirmed").alias("casos"), sum0("new_deaths").alias("obitos"))
     )
-    # Classes (by region): bounded, safe to broadcast; null regions match each other.
-    class_pop = F.broadcast(class_pop.select(*[F.col(c).alias(f"_{c}") for c in group], "populacao_porte"))
-    daily = daily.join(class_pop, [daily[c].eqNullSafe(class_pop[f"_{c}"]) for c in group], "inner").drop(
-        *[f"_{c}" for c in group]
-    )
     daily = daily.withColumns(
         {"incidencia": per_100k("casos", "populacao_porte"), "mortalidade": per_100k("obitos", "populacao_porte")}
     )
