@@ -65,11 +65,14 @@ def write_csv(
     """Write ``df`` as delimited text with a header.
 
     ``single_file`` gathers the rows into one file; use it only for report
-    tables whose size is bounded (states by weeks, classes by days).
+    tables whose size is bounded (states by weeks, classes by days). The
+    finished rows are shuffled to one writer (``repartition(1)``), so the
+    stage that computes them keeps its parallelism; ``coalesce(1)`` would run
+    that whole stage in a single task.
     """
     out = format_for_text(df, decimal_comma)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     writer = (
         out.write.mode(mode)
         .option("header", True)
