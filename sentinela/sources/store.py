@@ -81,8 +81,9 @@ class GroupStore:
             merge(old, new_rows).select(*self.schema.names).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)
         (
-            # One file per touched partition.
-            staged.repartition(self.partition_col)
+            # One file per touched partition, unless adaptive execution splits
+            # an oversized one (rebalance), so no partition is a single task.
+            staged.hint("rebalance", self.partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_col)
