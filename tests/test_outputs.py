@@ -134,3 +134,13 @@ def test_validation_without_quarantined_rows(spark, tmp_path):
     assert quarantined.count() == 0
     assert quarantined.columns == ["notificacao_id", "arquivo", "reason"]
     assert jobs.validated_clean(spark, out).count() == 2
+
+
+def test_single_file_output_is_one_file_from_many_partitions(spark, tmp_path):
+    df = spark.range(0, 1000, numPartitions=8).select(F.col("id"), (F.col("id") * 0.5).alias("x"))
+    path = str(tmp_path / "one.csv")
+    back = sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True)
+    parts = [p for p in glob.glob(f"{path}/part-*") if not p.endswith(".crc")]
+    assert len(parts) == 1
+    assert back.count() == 1000
+    assert back.agg(F.sum("x")).collect()[0][0] == df.agg(F.sum("x")).collect()[0][0]
