@@ -66,7 +66,13 @@ def severe_with_facilities(
     """
     rows = severe_cases_from(severe, start)
     fac = _facilities_with_nature(facilities, legal_natures)
-    joined = rows.join(fac, _facility_code() == fac["CO_CNES"], "left")
+    code = _facility_code()
+    # A case without a facility code matches nothing. Its join key is its own
+    # case id, so in a shuffled join such cases spread over all tasks instead
+    # of meeting in the one task of the null key; the condition on the code
+    # keeps them unmatched.
+    key = F.coalesce(code, F.concat(F.lit("\u0000"), F.col("caso_id").cast("string")))
+    joined = rows.join(fac, (key == fac["CO_CNES"]) & code.isNotNull(), "left")
     return joined.withColumn("GESTAO", K.management("DS_NATUREZA_JUR"))
 
 
