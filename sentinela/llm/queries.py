@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sentinela.llm import exact_duplicates as exact
 from sentinela.llm import (
+    html_text,
     mixing,
     near_duplicates,
     packing,
@@ -77,3 +78,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256"
     )
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return html_text.main_text(pages, html_text.learn(pages))
