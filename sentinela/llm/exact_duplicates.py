@@ -36,7 +36,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     count in ``group_size`` and are marked alike. Of ids, null sorts first.
     """
     texts = docs.select("doc_id", F.length(whole_text()).alias("chars"), squeezed().alias("squeezed"))
-    texts = texts.withColumn("text_sha256", digest(F.col("squeezed")))
+    texts = texts.withColumn("text_sha256", digest(F.col("squeezed"))).withColumn("bytes", F.octet_length("squeezed"))
     salted = texts.groupBy(
         "text_sha256", "squeezed", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
     ).agg(F.min(F.struct(-F.col("chars"), "doc_id")).alias("best"), F.count("*").alias("rows"))
@@ -44,15 +44,21 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
         F.min("best").alias("best"), F.sum("rows").alias("rows")
     )
     groups = merged.groupBy("text_sha256").agg(
-        F.min("best").alias("best"), F.sum("rows").alias("group_size"), F.count("*").alias("contents")
+        F.min("best").alias("best"),
+        F.sum("rows").alias("group_size"),
+        F.count("*").alias("contents"),
+        F.max(F.octet_length("squeezed")).alias("bytes"),
     )
     # One digest for two contents would need a SHA-256 collision; stop rather than merge them.
     clash = F.raise_error(F.concat(F.lit("different texts share the digest "), F.col("text_sha256")))
     groups = groups.select(
         "text_sha256",
+        "bytes",
         F.when(F.col("contents") == 1, F.col("best.doc_id")).otherwise(clash).alias("keep_id"),
         "group_size",
     )
-    return texts.select("doc_id", "text_sha256").join(groups, "text_sha256").select(
+    # Joining on the length too gives the groups a shuffle of their own, so that adaptive
+    # execution can split the documents of a very large group over several tasks.
+    return texts.select("doc_id", "text_sha256", "bytes").join(groups, ["text_sha256", "bytes"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
