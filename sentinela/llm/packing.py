@@ -25,7 +25,9 @@ from sentinela.llm.common import checkpointed, whole_text
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 # Words whose ids a worker keeps; rarer ones are encoded again when they return.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
+# Texts whose new words are encoded in one call.
+TEXTS_AT_ONCE = 1000
 # Pieces packed together in one task. Larger groups waste less, smaller ones need less time.
 GROUP_PIECES = 25_000
 
@@ -34,42 +36,46 @@ class WordEncoder:
     """Token ids of whole texts from the cached ids of their words.
 
     For tokenizers that drop white space and never join what it separates, the
-    ids of a text are those of its words in order. New words are encoded
-    together, held apart by one of the vocabulary's own special tokens.
+    ids of a text are those of its words in order. New words are encoded together.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id, mark = next((i, t.content) for i, t in sorted(special.items()) if t.special)
-        self.mark = mark.encode()
         self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+        # Whether words of a to z reach the merges unchanged; they can then skip the clean-up before.
+        letters = bytes(range(97, 123))
+        self.plain = self.tokenizer.encode(letters.decode(), add_special_tokens=False).ids == self._merged(letters)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of every text."""
-        for text in texts:
-            words = text.split()
-            new = set(words) - self.known.keys()
-            if not new:
-                yield b"".join(map(self.known.__getitem__, words))
-                continue
-            found = {w: self._ids(w).tobytes() for w in new if self.mark in w}
-            plain = [w for w in new if w not in found]
-            ids = self._ids(self.mark.join(plain))
-            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends):
-                found[word] = raw[4 * start : 4 * end]
-                start = end + 1
-            if len(self.known) < CACHED_WORDS:
-                self.known.update(found)
-                found = self.known
-            else:
-                found = {w: found[w] if w in found else self.known[w] for w in set(words)}
-            yield b"".join(map(found.__getitem__, words))
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [text.split() for text in texts[at : at + TEXTS_AT_ONCE]]
+            found = self._encode_words(set().union(*split).difference(self.known))
+            full = len(self.known) >= CACHED_WORDS
+            self.known.update(found)
+            ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+            if full:
+                for word in found:
+                    del self.known[word]
+            yield from ids
+
+    def _encode_words(self, new: set[bytes]) -> dict[bytes, bytes]:
+        plain = [w for w in new if self.plain and w.isalpha() and w.islower()]
+        merged, merged_ends = [], []
+        for word in plain:
+            merged += self._merged(word)
+            merged_ends.append(len(merged))
+        words = list(new.difference(plain))
+        made = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(np.array(made.word_ids, np.int64), np.arange(len(words)), "right").tolist()
+        found = {}
+        for some, ids, some_ends in ((plain, merged, merged_ends), (words, made.ids, ends)):
+            raw = np.array(ids, "<u4").tobytes()
+            found |= {w: raw[4 * start : 4 * end] for w, start, end in zip(some, [0, *some_ends], some_ends)}
+        return found
+
+    def _merged(self, word: bytes) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.decode())]
 
 
 _encoders: dict[str, WordEncoder] = {}

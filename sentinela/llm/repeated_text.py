@@ -42,14 +42,14 @@ COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
     133: (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109),
 }
-BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 32 << 20
+BLOCK_BYTES = 2 << 20
+BUCKET_BYTES = 16 << 20
 # Hashes are sums of a random number per byte times powers of an odd number, modulo 2 to the 64.
 BYTE_NUMBERS = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, ``2 ** bits`` of each."""
     both = []

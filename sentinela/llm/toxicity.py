@@ -38,7 +38,7 @@ OWN_LETTERS = "äöüßàâçéèêëîïôùûœæñáíóúåøãõ"
 # Harmless phrases that contain words of abuse.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "circus clown", "stupid question", "not stupid")
 # Labelled documents of either class from which the lexicon is learned, at most.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 1500
 STEM = range(4, 11)
 # A word beginning enters the lexicon if words with it are so many times rarer in clean documents.
 RARER = 8
