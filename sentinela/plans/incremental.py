@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from sentinela.operators.aggregates import COUNT_COLUMNS
 from sentinela.plans import evolution as E
 from sentinela.plans import testing as TT
 from sentinela.plans.registry import state_population
-from sentinela.sources.store import GroupStore, batch_name, path_exists
+from sentinela.sources.store import GroupStore, batch_name, folder_names, path_exists
 
 # ------------------------------------------------------- municipal tests
 
@@ -35,6 +37,12 @@ COUNT_STORE_SCHEMA = T.StructType(
     ]
 )
 COUNT_KEYS = ["week_start", "municipio_ibge", "tipo_teste"]
+DAY_KEYS = [*COUNT_KEYS, "_ultimo"]
+
+
+# Bounds of a batch as text that keeps its time zone.
+PLAN_SCHEMA = "received_from string, received_to string"
+BOUND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def partial_municipal_counts(
@@ -67,13 +75,17 @@ def received_between(notifications: DataFrame, received_from=None, received_to=N
 
 
 class MunicipalTestStore:
-    """Stored weekly municipal test counts, partitioned by week."""
+    """Stored municipal test counts per notification day, partitioned by week.
+
+    Days after ``as_of`` are stored too and left out on reading, so a later run
+    with a later ``as_of`` has them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, start=ANALYSIS_START, as_of=DEFAULT_AS_OF):
         self.spark = spark
         self.start = start
         self.as_of = as_of
-        self.store = GroupStore(spark, root, COUNT_STORE_SCHEMA, COUNT_KEYS, "week_start")
+        self.store = GroupStore(spark, root, COUNT_STORE_SCHEMA, DAY_KEYS, "week_start")
 
     def merge_received(self, notifications: DataFrame, received_from=None, received_to=None) -> bool:
         """Merge notifications received in ``[received_from, received_to)``.
@@ -90,15 +102,48 @@ class MunicipalTestStore:
             F.max("recebido_em").alias("last_received"),
             F.count(F.lit(1)).alias("rows"),
         )
-        counts = partial_municipal_counts(batch, self.start, self.as_of)
-        return self.store.add_groups(bid, counts, combine_counts(), record)
+        rows = TT.kept_notifications(batch, self.start, None, True, TT.NOTIFICATION_FILE_PATTERN)
+        days = TT._week_group_counts(rows.withColumn("dia", F.col("data")), K.test_type_two_way("tipoTeste"), ["dia"], True)
+        return self.store.add_groups(bid, days.drop("dia"), [sum0(c).alias(c) for c in COUNT_COLUMNS], record)
+
+    def merge_new(self, notifications: DataFrame, until=None) -> bool:
+        """Merge what was received since the last merged bound, before ``until`` if given.
+
+        The bounds of a batch are written down before it starts. A batch that
+        was stopped is finished with its own bounds first, whatever has arrived since.
+        """
+        plans = f"{self.store.root}/_plans"
+        if path_exists(self.spark, plans):
+            for plan in self.spark.read.schema(PLAN_SCHEMA).json(f"{plans}/*").orderBy("received_to").collect():
+                if not self.store.committed(batch_name("received", plan.received_from, plan.received_to)):
+                    self.merge_received(notifications, plan.received_from, plan.received_to)
+        start = self.merged_to()
+        newest = received_between(notifications, start, until).agg(
+            F.date_format(F.max("recebido_em") + F.expr("interval 1 microsecond"), BOUND_FORMAT)
+        )
+        end = until or newest.first()[0]
+        if end is None:
+            return False
+        plan = self.spark.range(1).select(
+            F.lit(start).cast("string").alias("received_from"), F.lit(str(end)).alias("received_to")
+        )
+        plan.coalesce(1).write.mode("overwrite").json(f"{plans}/{batch_name('received', start, end)}")
+        return self.merge_received(notifications, start, end)
+
+    def merged_to(self) -> str | None:
+        """Upper bound of the receipt times merged so far; None before the first batch."""
+        if not path_exists(self.spark, f"{self.store.root}/_commits"):
+            return None
+        bounds = self.spark.read.schema(PLAN_SCHEMA).json(f"{self.store.root}/_commits/*")
+        return bounds.agg(F.max_by("received_to", F.col("received_to").cast("timestamp"))).first()[0]
 
     def last_received(self) -> DataFrame:
         """One row: the latest receipt time merged so far."""
         return self.store.commits().agg(F.max(F.col("last_received").cast("timestamp")).alias("last_received"))
 
     def table(self, registry: DataFrame) -> DataFrame:
-        return municipal_table_from_counts(self.store.read(), registry)
+        days = filters.date_range(self.store.read(), "_ultimo", self.start, self.as_of)
+        return municipal_table_from_counts(days.groupBy(*COUNT_KEYS).agg(*combine_counts()), registry)
 
 
 # ------------------------------------------------------- state evolution
@@ -172,6 +217,12 @@ class StateEvolutionStore:
         self.days = GroupStore(spark, f"{root}/days", DAY_SCHEMA, ["uf", "date"], "uf")
         self.weekly = GroupStore(spark, f"{root}/weekly", WEEKLY_SCHEMA, ["uf", "week_start"], "uf")
 
+    def revise(self, state_daily: DataFrame, population: DataFrame) -> bool:
+        """Apply the feed as it is now, after finishing any batch that was stopped."""
+        for batch_id in folder_names(self.spark, f"{self.root}/_changes"):
+            self.apply(batch_id, state_daily, population)
+        return self.apply(f"revision-{uuid.uuid4().hex}", state_daily, population)
+
     def apply(self, batch_id: str, state_daily: DataFrame, population: DataFrame) -> bool:
         """Apply daily rows that add or revise days; each day given replaces the stored day.
 

@@ -56,7 +56,10 @@ def _municipal(t: Tables, start, as_of, file_pattern=T.NOTIFICATION_FILE_PATTERN
     return T.tests_municipality_week(t.test_notifications, t.municipality_registry, start, as_of, file_pattern)
 
 
-def _state_week(t: Tables, start=ANALYSIS_START, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _state_week(t: Tables, start=ANALYSIS_START, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    """The state test table: that of the refresh published under ``refreshed``, or computed from the notifications."""
+    if refreshed:
+        return published_table(t.spark, refreshed, "tests_state_week", T.STATE_SCHEMA)
     return T.tests_state_week(_municipal(t, start, as_of), start, as_of)
 
 
@@ -98,8 +101,8 @@ def tests_state_week(
     return sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True)
 
 
-def tests_week_type(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return T.tests_week_type(_state_week(Tables(spark, tables_dir), as_of=as_of), uf, lo, hi)
+def tests_week_type(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    return T.tests_week_type(_state_week(Tables(spark, tables_dir), as_of=as_of, refreshed=refreshed), uf, lo, hi)
 
 
 def tests_pcr_by_state(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
@@ -109,24 +112,24 @@ def tests_pcr_by_state(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return sinks.write_and_reload(spark, df, path, single_file=True)
 
 
-def tests_kpis(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
-    return T.tests_kpis(tests_week_type(spark, tables_dir, uf, lo, hi))
+def tests_kpis(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    return T.tests_kpis(tests_week_type(spark, tables_dir, uf, lo, hi, as_of, refreshed))
 
 
-def tests_kpis_formatted(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
-    return T.tests_kpis_formatted(tests_kpis(spark, tables_dir, uf, lo, hi))
+def tests_kpis_formatted(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    return T.tests_kpis_formatted(tests_kpis(spark, tables_dir, uf, lo, hi, as_of, refreshed))
 
 
-def tests_kpis_resulted(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
-    return T.tests_kpis_resulted(tests_week_type(spark, tables_dir, uf, lo, hi))
+def tests_kpis_resulted(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    return T.tests_kpis_resulted(tests_week_type(spark, tables_dir, uf, lo, hi, as_of, refreshed))
 
 
-def tests_pcr_outcomes(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
-    return T.tests_pcr_outcomes(tests_week_type(spark, tables_dir, uf, lo, hi))
+def tests_pcr_outcomes(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    return T.tests_pcr_outcomes(tests_week_type(spark, tables_dir, uf, lo, hi, as_of, refreshed))
 
 
-def tests_positivity_matrix(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
-    return T.tests_positivity_matrix(_state_week(Tables(spark, tables_dir)), uf, lo, hi)
+def tests_positivity_matrix(spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    return T.tests_positivity_matrix(_state_week(Tables(spark, tables_dir), as_of=as_of, refreshed=refreshed), uf, lo, hi)
 
 
 def tests_export(
@@ -136,15 +139,32 @@ def tests_export(
     lo=DEFAULT_WEEK_LO,
     hi=DEFAULT_WEEK_HI,
     out_dir: str | None = None,
+    as_of=DEFAULT_AS_OF,
+    refreshed: str | None = None,
 ) -> DataFrame:
     """Extract of the state table for one selection, written as a semicolon file named by the state."""
-    df = T.tests_export(_state_week(Tables(spark, tables_dir)), uf, lo, hi)
+    df = T.tests_export(_state_week(Tables(spark, tables_dir), as_of=as_of, refreshed=refreshed), uf, lo, hi)
     path = f"{_out(spark, 'tests_export', out_dir)}/{T.export_file_name(uf)}"
     return sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True)
 
 
-def tests_week_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.tests_week_bounds(_state_week(Tables(spark, tables_dir)))
+def tests_municipality_export(
+    spark: SparkSession, tables_dir: str, uf: str = ALL_STATES, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Municipal test table of one state or all, written as a semicolon file named by the state."""
+    df = T.tests_municipality_export(_municipal(Tables(spark, tables_dir), ANALYSIS_START, as_of), uf, as_of)
+    path = f"{_out(spark, 'tests_municipality_export', out_dir)}/{T.export_file_name(uf)}"
+    return sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True)
+
+
+def tests_age_band_week(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, start=ANALYSIS_START) -> DataFrame:
+    """Weekly test counts and positivity by age band and test type, over closed weeks."""
+    t = Tables(spark, tables_dir)
+    return T.tests_age_band_week(t.test_notifications, t.municipality_registry, start, as_of)
+
+
+def tests_week_bounds(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
+    return T.tests_week_bounds(_state_week(Tables(spark, tables_dir), as_of=as_of, refreshed=refreshed))
 
 
 def test_type_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,10 +175,10 @@ def epi_week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.epi_week_calendar(Tables(spark, tables_dir).test_notifications)
 
 
-def tests_vs_incidence_state_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tests_vs_incidence_state_week(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, refreshed: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     weekly = E.evolution_state_week(t.state_daily_cases, t.population_estimates)
-    return T.tests_vs_incidence_state_week(_state_week(t), weekly)
+    return T.tests_vs_incidence_state_week(_state_week(t, as_of=as_of, refreshed=refreshed), weekly)
 
 
 # ----------------------------------------------------------------- quality
@@ -289,8 +309,12 @@ def municipality_summary(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Per-municipality summary, saved as a comma snapshot named after its latest update."""
     df = E.municipality_summary(Tables(spark, tables_dir).city_daily_cases)
     root = f"{_out(spark, 'municipality_summary', out_dir)}/resumo_municipios"
-    sinks.write_dated_snapshot(df, root, "data_ultima_atualizacao")
-    return sinks.reload_csv(spark, root, df.schema)
+    stamped = sinks.write_dated_snapshot(df, root, "data_ultima_atualizacao")
+    # The folder keeps earlier snapshots; the result is this run's alone.
+    latest = stamped.agg(F.max("snapshot_date")).first()[0]
+    if latest is None:
+        return stamped.drop("snapshot_date")
+    return sinks.reload_csv(spark, f"{root}/snapshot_date={latest}", df.schema)
 
 
 def dated_snapshot_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -329,7 +353,7 @@ def severe_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def severe_by_diagnosis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly counts by state and diagnosis, written as a Parquet counts table."""
     df = S.severe_by_diagnosis(S.severe_cases_from(Tables(spark, tables_dir).severe_cases))
-    path = f"{_out(spark, 'severe_by_diagnosis', out_dir)}/srag_sem_uf_classificacao"
+    path = f"{_out(spark, 'severe_by_diagnosis', out_dir)}/casos_graves_semana_diagnostico"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -338,6 +362,11 @@ def severe_dense_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.severe_dense_counts(S.severe_cases_from(Tables(spark, tables_dir).severe_cases))
 
 
+def severe_outcome_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly deaths and in-hospital fatality per state and diagnosis class."""
+    return S.severe_outcome_week(S.severe_cases_from(Tables(spark, tables_dir).severe_cases))
+
+
 def severe_by_management(spark: SparkSession, tables_dir: str, uf: str = "RJ") -> DataFrame:
     t = Tables(spark, tables_dir)
     return S.severe_by_management(t.severe_cases, t.health_facilities, t.legal_natures, uf)
@@ -369,24 +398,30 @@ def tests_municipality_week_merge(
 ) -> DataFrame:
     """Build the municipal test table from rows received before ``cut``, then merge the rest.
 
-    Rerunning either step finds its commit record and merges nothing twice.
+    With an ``out_dir`` that earlier runs used, only notifications received since
+    the last merged one are read and added. Nothing is merged twice.
     """
     t = Tables(spark, tables_dir)
     store = I.MunicipalTestStore(spark, _out(spark, "tests_municipality_week_merge", out_dir), ANALYSIS_START, as_of)
-    store.merge_received(t.test_notifications, None, cut)
-    store.merge_received(t.test_notifications, cut, None)
+    if store.merged_to() is None:
+        store.merge_new(t.test_notifications, cut)
+    store.merge_new(t.test_notifications)
     return store.table(t.municipality_registry)
 
 
 def evolution_state_week_upsert(
     spark: SparkSession, tables_dir: str, cut: str = DEFAULT_REVISION_CUT, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the state evolution from days before ``cut``, then apply the whole feed as a revision."""
+    """Build the state evolution from days before ``cut``, then apply the whole feed as a revision.
+
+    With an ``out_dir`` that earlier runs used, the feed revises the table stored there.
+    """
     t = Tables(spark, tables_dir)
     store = I.StateEvolutionStore(spark, _out(spark, "evolution_state_week_upsert", out_dir))
     daily = t.state_daily_cases
-    store.apply(f"before-{cut}", daily.where(F.col("date") < F.lit(cut).cast("date")), t.population_estimates)
-    store.apply("full-feed", daily, t.population_estimates)
+    if not store.weekly.exists():
+        store.revise(daily.where(F.col("date") < F.lit(cut).cast("date")), t.population_estimates)
+    store.revise(daily, t.population_estimates)
     return store.table().select("week_start", "uf", "casos", "obitos", "incidencia_variacao", "mortalidade_variacao")
 
 
@@ -434,9 +469,19 @@ def refresh_all(
     return counts
 
 
+def published_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """A table of the latest refresh published under ``root``."""
+    version = published_version(spark, root).first()
+    if version is None or version["version"] is None:
+        raise ValueError(f"no refresh is published under {root}")
+    path = f"{root}/versions/{version['version']}/{name}"
+    municipal = name == "tests_municipality_week"
+    return sinks.reload_csv(spark, path, schema, sep="," if municipal else ";", decimal_comma=not municipal)
+
+
 def published_version(spark: SparkSession, root: str) -> DataFrame:
     """One row: the latest published refresh version under ``root``."""
     if not path_exists(spark, f"{root}/_published"):
         return spark.createDataFrame([], "version string, published_at timestamp")
-    recs = spark.read.json(f"{root}/_published/*")
+    recs = spark.read.schema("version string, published_at timestamp").json(f"{root}/_published/*")
     return recs.agg(F.max_by("version", "published_at").alias("version"), F.max("published_at").alias("published_at"))

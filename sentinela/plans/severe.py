@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentinela.config import ANALYSIS_START, SEVERE_REPORT_START
 from sentinela.functions import classify as K
 from sentinela.functions.calendar import parse_day_first_date, week_key_columns, week_start
-from sentinela.functions.numeric import sum0
+from sentinela.functions.numeric import ratio_or_null, sum0
 from sentinela.operators import filters
 from sentinela.operators.aggregates import dense_class_counts
 from sentinela.operators.windows import with_share
@@ -147,6 +147,29 @@ def severe_dense_counts(cases: DataFrame) -> DataFrame:
     )
 
 
+def severe_outcome_week(cases: DataFrame) -> DataFrame:
+    """Cases, deaths and in-hospital fatality per state, week and diagnosis class.
+
+    Fatality is deaths over deaths and recoveries among hospitalised cases; cases
+    with another or no outcome only count as cases.
+    """
+    died = F.col("EVOLUCAO") == 2
+    ended = (F.col("HOSPITAL") == 1) & F.col("EVOLUCAO").isin(1, 2)
+    counts = cases.groupBy(
+        "SG_UF_NOT", week_start("DT_NOTIFIC").alias("week_start"), K.diagnosis_class("CLASSI_FIN").alias("CLASSI_FIN")
+    ).agg(
+        F.count(F.lit(1)).alias("casos"),
+        F.count_if(died).alias("obitos"),
+        F.count_if(ended).alias("internados_com_desfecho"),
+        F.count_if(ended & died).alias("obitos_internados"),
+    )
+    return counts.withColumns(week_key_columns("week_start")).select(
+        "SG_UF_NOT", "week_start", "ano_epi", "semana_epi", "CLASSI_FIN", "casos", "obitos",
+        "internados_com_desfecho", "obitos_internados",
+        ratio_or_null("obitos_internados", "internados_com_desfecho").alias("letalidade_hospitalar"),
+    )
+
+
 def severe_by_management(
     severe: DataFrame, facilities: DataFrame, legal_natures: DataFrame, uf: str = "RJ", start=ANALYSIS_START
 ) -> DataFrame:

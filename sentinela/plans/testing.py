@@ -20,7 +20,9 @@ from sentinela.plans.registry import municipality_dimension
 from sentinela.sources.text_files import scan_file_set
 
 # Default name pattern of the notification source files.
-NOTIFICATION_FILE_PATTERN = r"^dados-.*\.csv$"
+NOTIFICATION_FILE_PATTERN = r"^dados-.*\.csv(\.gz)?$"
+# First week of the municipal extract.
+EXPORT_START = "2020-03-15"
 
 # Declared layout of the notification source files (the file name becomes ``arquivo``).
 NOTIFICATION_FILE_SCHEMA = T.StructType(
@@ -65,6 +67,20 @@ STATE_COLUMNS = [
 ] + COUNT_COLUMNS + ["testes_com_resultado", "testes_taxa_positivo"]
 
 
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("week_start", T.DateType()),
+        T.StructField("ano_epi", T.IntegerType()),
+        T.StructField("semana_epi", T.IntegerType()),
+        T.StructField("tipo_teste", T.StringType()),
+        T.StructField("uf", T.StringType()),
+        T.StructField("ultimo_dia_semana", T.DateType()),
+        *[T.StructField(c, T.LongType()) for c in [*COUNT_COLUMNS, "testes_com_resultado"]],
+        T.StructField("testes_taxa_positivo", T.DoubleType()),
+    ]
+)
+
+
 def kept_notifications(
     notifications: DataFrame,
     start=ANALYSIS_START,
@@ -193,6 +209,34 @@ def tests_state_week(municipal: DataFrame, start=ANALYSIS_START, as_of=DEFAULT_A
     return out.select(*STATE_COLUMNS)
 
 
+def tests_municipality_export(municipal: DataFrame, uf: str | None = ALL_STATES, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rows of one state (or all, null state included) from the third week of the analysis period to ``as_of``."""
+    return filters.week_range(filters.optional_key(municipal, "uf", uf), EXPORT_START, as_of)
+
+
+def tests_age_band_week(
+    notifications: DataFrame, registry: DataFrame, start=ANALYSIS_START, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """The notifications behind the state table, counted by ten-year age band instead of state.
+
+    Ages from 80 share one band; a missing or negative age has none. The raw
+    rows are counted per municipality and band before the registry drops
+    unknown codes.
+    """
+    rows = kept_notifications(notifications, start, as_of, True, NOTIFICATION_FILE_PATTERN)
+    tens = F.floor(F.col("idade") / 10) * 10
+    band = F.when(F.col("idade") >= 80, F.lit("80+")).when(
+        F.col("idade") >= 0, F.concat_ws("-", tens.cast("string"), (tens + 9).cast("string"))
+    )
+    counts = _week_group_counts(rows.withColumn("faixa_etaria", band), K.test_type_two_way("tipoTeste"), ["faixa_etaria"], True)
+    known = _attach_week_last_day(counts, []).join(municipality_dimension(registry), "municipio_ibge", "left_semi")
+    known = filters.closed_weeks(filters.warmup_and_future_weeks(known, "ultimo_dia_semana", start, as_of), "ultimo_dia_semana")
+    out = known.groupBy("week_start", "tipo_teste", "faixa_etaria").agg(*sum_counts(COUNT_COLUMNS))
+    return with_resulted_and_positivity(out).withColumns(week_key_columns("week_start")).select(
+        "week_start", "ano_epi", "semana_epi", "tipo_teste", "faixa_etaria", *COUNT_COLUMNS, "testes_com_resultado", "testes_taxa_positivo"
+    )
+
+
 def select_weeks(state_week: DataFrame, uf: str | None = ALL_STATES, lo=DEFAULT_WEEK_LO, hi=DEFAULT_WEEK_HI) -> DataFrame:
     """Rows of one state (or all, null state included) within an inclusive week range."""
     return filters.week_range(filters.optional_key(state_week, "uf", uf), lo, hi)

@@ -8,7 +8,7 @@ instead of its lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,11 +21,39 @@ def _is_fractional(dt: T.DataType) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType))
 
 
-def format_for_text(df: DataFrame, decimal_comma: bool) -> DataFrame:
+def plain_number(text: Column) -> Column:
+    """A number's text without an exponent: ``8.13E-4`` becomes ``0.000813``."""
+    part = lambda n: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    power = part(4).try_cast("int")
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(part(1), F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
+
+
+def escaped(text: Column, null_value: str) -> Column:
+    """Text that survives a line-based file: line breaks and a text equal to the null mark get a backslash."""
+    marked = text
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        marked = F.replace(marked, F.lit(plain), F.lit(written))
+    return F.when(text == null_value, F.lit("\\" + null_value)).otherwise(marked)
+
+
+def unescaped(text: Column, null_value: str) -> Column:
+    """The text that :func:`escaped` was given."""
+    plain = F.replace(text, F.lit("\\\\"), F.lit("\0"))
+    for written, original in (("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
+        plain = F.replace(plain, F.lit(written), F.lit(original))
+    return F.when(text == "\\" + null_value, F.lit(null_value)).when(text.contains("\\"), plain).otherwise(text)
+
+
+def format_for_text(df: DataFrame, decimal_comma: bool, null_value: str = "NA") -> DataFrame:
     """Render every column as text: dates ``yyyy-MM-dd``, infinities ``Inf``/``-Inf``.
 
     With ``decimal_comma`` fractional numbers use ``,`` as the decimal mark;
-    no thousands mark is written.
+    no thousands mark and no exponent is written.
     """
     cols = []
     for f in df.schema.fields:
@@ -37,7 +65,7 @@ def format_for_text(df: DataFrame, decimal_comma: bool) -> DataFrame:
                     F.when(c == float("inf"), F.lit("Inf"))
                     .when(c == float("-inf"), F.lit("-Inf"))
                     .when(F.isnan(c), F.lit("NaN"))
-                    .otherwise(txt)
+                    .otherwise(plain_number(txt))
                 )
             if decimal_comma:
                 txt = F.translate(txt, ".", ",")
@@ -46,6 +74,8 @@ def format_for_text(df: DataFrame, decimal_comma: bool) -> DataFrame:
             cols.append(F.date_format(c, "yyyy-MM-dd").alias(f.name))
         elif isinstance(f.dataType, T.BinaryType):
             cols.append(F.hex(c).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(escaped(c, null_value).alias(f.name))
         else:
             cols.append(c.cast("string").alias(f.name))
     return df.select(*cols)
@@ -70,7 +100,7 @@ def write_csv(
     stage that computes them keeps its parallelism; ``coalesce(1)`` would run
     that whole stage in a single task.
     """
-    out = format_for_text(df, decimal_comma)
+    out = format_for_text(df, decimal_comma, null_value)
     if single_file:
         out = out.repartition(1)
     writer = (
@@ -106,7 +136,12 @@ def reload_csv(
     """Read a file written by :func:`write_csv` back into ``schema``."""
     df = read_delimited_text(spark, path, sep, "UTF-8", (null_value,))
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
-    df = df.select(*[F.col(f.name) for f in schema.fields])
+    df = df.select(
+        *[
+            unescaped(F.col(f.name), null_value).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
     binary = [f.name for f in schema.fields if isinstance(f.dataType, T.BinaryType)]
     if binary:
         df = df.withColumns({b: F.unhex(F.col(b)) for b in binary})

@@ -35,6 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
 def batch_name(*parts) -> str:
     """A folder-safe batch id made of its defining parameters."""
     raw = "_".join("none" if p is None else str(p) for p in parts)

@@ -66,8 +66,8 @@ CITY_DAY_SCHEMA = T.StructType(
 )
 
 
-def city_day_counts(stream: DataFrame, prefix: str | None = "2") -> DataFrame:
-    """Streaming daily sums per municipality of the prefix, with its largest population estimate."""
+def city_day_counts(stream: DataFrame, prefix: str | None = None) -> DataFrame:
+    """Streaming daily sums per municipality (of a code prefix, if given), with its largest population estimate."""
     cities = filters.code_prefix(stream.where(F.col("place_type") == "city"), "city_ibge_code", prefix)
     return cities.groupBy("city_ibge_code", "date").agg(
         sum0("new_confirmed").alias("new_confirmed"),
@@ -78,12 +78,12 @@ def city_day_counts(stream: DataFrame, prefix: str | None = "2") -> DataFrame:
     )
 
 
-def run_city_days(spark: SparkSession, stream: DataFrame, root: str, prefix: str | None = "2") -> GroupStore:
+def run_city_days(spark: SparkSession, stream: DataFrame, root: str, prefix: str | None = None) -> GroupStore:
     store = GroupStore(spark, f"{root}/city_days", CITY_DAY_SCHEMA, ["city_ibge_code", "date"], "month")
     run_until_caught_up(start_into_store(city_day_counts(stream, prefix), store, f"{root}/checkpoint"))
     return store
 
 
-def size_class_table(store: GroupStore, prefix: str | None = "2") -> DataFrame:
+def size_class_table(store: GroupStore, prefix: str | None = None) -> DataFrame:
     """Daily size-class series with 7-row means, from the streamed municipal days."""
     return E.evolution_size_class(store.read(), prefix)

@@ -86,3 +86,73 @@ def test_upsert_job_equals_full_build_on_odd_rows(spark, sf001, odd_dir, tmp_pat
         full = jobs.evolution_state_week(spark, tables)
         got = jobs.evolution_state_week_upsert(spark, tables, out_dir=str(tmp_path / f"upsert_{name}"))
         assert_same_rows(got, got.columns, full.select(*got.columns).collect())
+
+
+def _copy_tables(spark, source, target, names, change):
+    for name in names:
+        change(name, Tables(spark, source).__getattr__(name)).write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+
+
+def test_merge_job_adds_what_arrived_since_the_last_run(spark, sf001, tmp_path):
+    names, out = ["test_notifications", "municipality_registry"], str(tmp_path / "out")
+    early = lambda name, df: df.where("recebido_em < '2021-09-01'") if name == names[0] else df
+    _copy_tables(spark, sf001, str(tmp_path / "early"), names, early)
+    jobs.tests_municipality_week_merge(spark, str(tmp_path / "early"), as_of="2021-06-30", out_dir=out).count()
+    got = jobs.tests_municipality_week_merge(spark, sf001, out_dir=out)
+    t = Tables(spark, sf001)
+    full = T.tests_municipality_week(t.test_notifications, t.municipality_registry)
+    assert_same_rows(got, full.columns, full.collect())
+
+
+def test_stopped_merge_is_finished_with_its_own_bounds(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    store = I.MunicipalTestStore(spark, tempfile.mkdtemp(prefix="run-"))
+    early = t.test_notifications.where("recebido_em < '2021-05-01'")
+    write = I.GroupStore.add_groups
+
+    def stop_after_writing(self, *args):
+        write(self, *args[:3], spark.range(1).select(F.raise_error(F.lit("stopped")).alias("batch_id")))
+
+    monkeypatch.setattr(I.GroupStore, "add_groups", stop_after_writing)
+    try:
+        store.merge_new(early)
+        raise AssertionError("the commit should fail")
+    except Exception as error:
+        assert "stopped" in str(error)
+    monkeypatch.setattr(I.GroupStore, "add_groups", write)
+    store.merge_new(t.test_notifications)
+    full = T.tests_municipality_week(t.test_notifications, t.municipality_registry)
+    assert_same_rows(store.table(t.municipality_registry), full.columns, full.collect())
+
+
+def test_upsert_job_applies_revised_and_new_days_on_a_rerun(spark, sf001, tmp_path):
+    names, out = ["state_daily_cases", "population_estimates"], str(tmp_path / "out")
+    # The made-up earlier feed ends in June and misses some cases.
+    old = lambda name, df: (
+        df.where("date < '2021-06-01'").withColumn("newCases", F.greatest(F.col("newCases") - 3, F.lit(0)))
+        if name == names[0]
+        else df
+    )
+    _copy_tables(spark, sf001, str(tmp_path / "old"), names, old)
+    jobs.evolution_state_week_upsert(spark, str(tmp_path / "old"), out_dir=out).count()
+    got = jobs.evolution_state_week_upsert(spark, sf001, out_dir=out)
+    full = jobs.evolution_state_week(spark, sf001)
+    assert_same_rows(got, got.columns, full.select(*got.columns).collect())
+
+
+def test_reports_from_a_published_refresh_equal_computed_ones(spark, sf001, tmp_path):
+    root = str(tmp_path / "published")
+    jobs.refresh_all(spark, sf001, out_dir=root).count()
+    for job in (jobs.tests_week_type, jobs.tests_kpis, jobs.tests_kpis_resulted, jobs.tests_pcr_outcomes, jobs.tests_week_bounds):
+        stored, computed = job(spark, sf001, refreshed=root), job(spark, sf001)
+        assert_same_rows(stored, computed.columns, computed.collect())
+        assert "test_notifications" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_summary_returns_its_own_snapshot(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    earlier = lambda name, df: df.where("date < '2021-06-01'")
+    _copy_tables(spark, sf001, str(tmp_path / "old"), ["city_daily_cases"], earlier)
+    first = jobs.municipality_summary(spark, str(tmp_path / "old"), out_dir=out)
+    second = jobs.municipality_summary(spark, sf001, out_dir=out)
+    assert second.count() == second.select("ibge_id").distinct().count() and first.count() > 0
