@@ -24,6 +24,7 @@ from sentinela.llm.common import checkpointed, whole_text
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+SIGNS = b".,;:!?"
 # Words whose ids a worker keeps; rarer ones are encoded again when they return.
 CACHED_WORDS = 2_000_000
 # Texts whose new words are encoded in one call.
@@ -41,10 +42,12 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[bytes, bytes] = {}
-        # Whether words of a to z reach the merges unchanged; they can then skip the clean-up before.
-        letters = bytes(range(97, 123))
-        self.plain = self.tokenizer.encode(letters.decode(), add_special_tokens=False).ids == self._merged(letters)
+        # Whether case does not matter and signs after a word are apart from it. Words of a to z can
+        # then go straight to the merges and skip the tokenizer's clean-up, which costs more.
+        probe = bytes(range(65, 91)) + SIGNS
+        self.plain = self.tokenizer.encode(probe.decode(), add_special_tokens=False).ids == self._merged(probe)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of every text."""
@@ -60,7 +63,7 @@ class WordEncoder:
             yield from ids
 
     def _encode_words(self, new: set[bytes]) -> dict[bytes, bytes]:
-        plain = [w for w in new if self.plain and w.isalpha() and w.islower()]
+        plain = [w for w in new if self.plain and w.rstrip(SIGNS).isalpha()]
         merged, merged_ends = [], []
         for word in plain:
             merged += self._merged(word)
@@ -75,7 +78,11 @@ class WordEncoder:
         return found
 
     def _merged(self, word: bytes) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+        letters = word.rstrip(SIGNS)
+        ids = [token.id for token in self.merge(letters.lower().decode())]
+        if len(letters) < len(word):
+            ids += [token.id for token in self.merge(word[len(letters) :].decode())]
+        return ids
 
 
 _encoders: dict[str, WordEncoder] = {}
