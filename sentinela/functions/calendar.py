@@ -51,11 +51,6 @@ def epi_week_columns(d: Column | str) -> dict[str, Column]:
     }
 
 
-def with_epi_week(df, date_col: str):
-    """Add the week key and its year and number, computed from ``date_col``."""
-    return df.withColumns(epi_week_columns(date_col))
-
-
 def week_key_columns(week: Column | str = "week_start") -> dict[str, Column]:
     """Year and number of a week given by its Sunday (the week is a key already)."""
     return {"ano_epi": epi_year(week).cast("int"), "semana_epi": epi_week_number(week).cast("int")}

@@ -12,15 +12,6 @@ from pyspark.sql import functions as F
 from sentinela.functions.numeric import growth, ratio
 
 
-def with_growth(df: DataFrame, entity: list[str], order: str, measures: dict[str, str]) -> DataFrame:
-    """``name = (x - previous) / previous`` over the entity's previous present row.
-
-    Gaps are stepped over (row frame, not calendar); the first row is null.
-    """
-    w = Window.partitionBy(*entity).orderBy(order)
-    return df.withColumns({name: growth(F.col(src), F.lag(src).over(w)) for name, src in measures.items()})
-
-
 def with_trailing_mean(df: DataFrame, entity: list[str], order: str, measures: dict[str, str], rows: int = 7) -> DataFrame:
     """Mean over this and the ``rows - 1`` previous rows; null while fewer rows exist."""
     w = Window.partitionBy(*entity).orderBy(order).rowsBetween(-(rows - 1), 0)

@@ -294,11 +294,6 @@ def municipality_summary(city_daily: DataFrame) -> DataFrame:
     )
 
 
-def evolution_delta(weekly: DataFrame) -> DataFrame:
-    """The stored columns of the incrementally refreshed state table."""
-    return weekly.select("week_start", "uf", "casos", "obitos", "incidencia_variacao", "mortalidade_variacao")
-
-
 __all__ = [
     "evolution_state_week",
     "evolution_municipality_week",

@@ -45,10 +45,6 @@ def quarantine(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("notificacao_id", "arquivo", "reason")
 
 
-def clean(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull()).drop("reason")
-
-
 def reason_counts(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("linhas"))
 
