@@ -21,16 +21,11 @@ def _is_fractional(dt: T.DataType) -> bool:
     return isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType))
 
 
-def plain_number(text: Column) -> Column:
-    """A number's text without an exponent: ``8.13E-4`` becomes ``0.000813``."""
-    part = lambda n: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n)
-    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
-    power = part(4).try_cast("int")
-    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
-    rest = F.substring(whole, power + 2, F.length(whole))
-    large = F.concat(part(1), F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
-    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
+def plain_number(number: Column) -> Column:
+    """A floating-point number as text without an exponent: ``8.13E-4`` becomes ``0.000813``."""
+    text = number.cast("string")
+    full = F.regexp_replace(F.format_string("%.40f", number), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), full).otherwise(text)
 
 
 def escaped(text: Column, null_value: str) -> Column:
@@ -65,7 +60,7 @@ def format_for_text(df: DataFrame, decimal_comma: bool, null_value: str = "NA")
                     F.when(c == float("inf"), F.lit("Inf"))
                     .when(c == float("-inf"), F.lit("-Inf"))
                     .when(F.isnan(c), F.lit("NaN"))
-                    .otherwise(plain_number(txt))
+                    .otherwise(plain_number(c.cast("double")))
                 )
             if decimal_comma:
                 txt = F.translate(txt, ".", ",")
