@@ -156,3 +156,22 @@ def test_summary_returns_its_own_snapshot(spark, sf001, tmp_path):
     first = jobs.municipality_summary(spark, str(tmp_path / "old"), out_dir=out)
     second = jobs.municipality_summary(spark, sf001, out_dir=out)
     assert second.count() == second.select("ibge_id").distinct().count() and first.count() > 0
+
+
+def test_failed_refresh_leaves_the_published_version(spark, sf001, tmp_path, monkeypatch):
+    root = str(tmp_path / "published")
+    jobs.refresh_all(spark, sf001, out_dir=root).count()
+    before = jobs.published_version(spark, root).first()
+    assert before.published_at.year > 2000
+
+    def fail(*args):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(jobs.E, "evolution_municipality_week", fail)
+    try:
+        jobs.refresh_all(spark, sf001, out_dir=root)
+        raise AssertionError("the refresh should fail")
+    except RuntimeError:
+        pass
+    assert jobs.published_version(spark, root).first() == before
+    assert jobs.tests_week_bounds(spark, sf001, refreshed=root).count() == 1
