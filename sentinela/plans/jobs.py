@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.config import ALL_STATES, ANALYSIS_START, DEFAULT_AS_OF, DEFAULT_WEEK_HI, DEFAULT_WEEK_LO, run_dir
+from sentinela.plans import comparison as C
 from sentinela.plans import evolution as E
 from sentinela.plans import incremental as I
 from sentinela.plans import quality as Q
@@ -181,6 +182,23 @@ def tests_vs_incidence_state_week(spark: SparkSession, tables_dir: str, as_of=DE
     return T.tests_vs_incidence_state_week(_state_week(t, as_of=as_of, refreshed=refreshed), weekly)
 
 
+def testing_dashboard_series(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, refreshed: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """All chart series of the testing dashboard, published as a semicolon file.
+
+    They come from the state table of the refresh published under ``refreshed``;
+    without one, the state table is built and stored first.
+    """
+    root = _out(spark, "testing_dashboard_series", out_dir)
+    if refreshed:
+        stored = _state_week(Tables(spark, tables_dir), refreshed=refreshed)
+    else:
+        stored = tests_state_week(spark, tables_dir, as_of, out_dir=root)
+    df = T.testing_dashboard_series(stored)
+    return sinks.write_and_reload(spark, df, f"{root}/series_testes.csv", sep=";", decimal_comma=True, single_file=True)
+
+
 # ----------------------------------------------------------------- quality
 
 
@@ -237,6 +255,19 @@ def notification_delay_quantiles_approx(spark: SparkSession, tables_dir: str, as
     return Q.notification_delay_quantiles_approx(Tables(spark, tables_dir).test_notifications, ANALYSIS_START, as_of)
 
 
+def notifications_nowcast_week(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Notifications of each state and week so far, and the number expected once late ones arrive."""
+    return Q.notifications_nowcast_week(Tables(spark, tables_dir).test_notifications, ANALYSIS_START, as_of)
+
+
+def case_feeds_reconcile(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Weekly cases per state from the state, municipal, place and notification feeds side by side."""
+    t = Tables(spark, tables_dir)
+    return C.case_feeds_reconcile(
+        t.state_daily_cases, t.city_daily_cases, t.place_daily_cases, t.test_notifications, t.municipality_registry, as_of=as_of
+    )
+
+
 # --------------------------------------------------------------- evolution
 
 

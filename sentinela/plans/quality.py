@@ -3,13 +3,13 @@ unknown municipalities, reporting delay and approximate reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.config import ANALYSIS_START, DEFAULT_AS_OF
 from sentinela.functions.calendar import parse_iso_date, utc_date, week_key_columns, week_start
 from sentinela.operators.filters import _date
-from sentinela.plans.testing import kept_notifications
+from sentinela.plans.testing import NOTIFICATION_FILE_PATTERN, kept_notifications
 
 # Exactly seven ASCII digits and nothing after them (``\z``, not ``$``, which allows a final line break).
 MUNICIPALITY_CODE_PATTERN = r"^[0-9]{7}\z"
@@ -117,3 +117,47 @@ __all__ = [
     "notification_delay_quantiles_approx",
     "week_start",
 ]
+
+
+def notifications_nowcast_week(notifications: DataFrame, start=ANALYSIS_START, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Notifications received per state and closed week, and how many the week will have in the end.
+
+    The chain-ladder method: how much the older weeks of a state grew in their
+    d-th week after opening tells how much the younger ones still will. A week
+    is as old as the number of whole weeks between its end and the Sunday on or
+    before ``as_of``; only what was received before that Sunday counts.
+    ``estimadas`` multiplies ``recebidas`` by the growth factors of all delays
+    that the week has yet to reach.
+    """
+    sunday = week_start(_date(as_of))
+    rows = kept_notifications(notifications, start, as_of, True, NOTIFICATION_FILE_PATTERN)
+    opened, received = week_start("data"), utc_date("recebido_em")
+    rows = rows.where((opened < sunday) & (received < sunday))
+    weeks_late = F.greatest(F.floor(F.datediff(received, opened) / 7), F.lit(0)).cast("int")
+    age = (F.datediff(sunday, opened) / 7 - 1).cast("int")
+    counts = rows.groupBy("estado", weeks_late.alias("delay"), age.alias("age")).agg(F.count(F.lit(1)).alias("n"))
+
+    # No delay exceeds its week's age. So the weeks of age d or more gained, in delay d, all
+    # rows of that delay, and held before it all rows of shorter delays but those of younger weeks.
+    zero = F.lit(0).cast("bigint")
+    steps = counts.select(
+        "estado",
+        F.inline(
+            F.array(
+                F.struct(F.col("delay").alias("weeks"), F.col("n").alias("gained"), zero.alias("recebidas")),
+                F.struct(F.col("age").alias("weeks"), zero.alias("gained"), F.col("n").alias("recebidas")),
+            )
+        ),
+    )
+    steps = steps.groupBy("estado", "weeks").agg(F.sum("gained").alias("gained"), F.sum("recebidas").alias("recebidas"))
+    by_weeks = Window.partitionBy("estado").orderBy("weeks")
+    before, after = by_weeks.rowsBetween(Window.unboundedPreceding, -1), by_weeks.rowsBetween(1, Window.unboundedFollowing)
+    held = F.sum(F.col("gained") - F.col("recebidas")).over(before)
+    steps = steps.withColumn("factor", F.when(held > 0, 1 + F.col("gained") / held).otherwise(1.0))
+    steps = steps.withColumn("growth", F.coalesce(F.product("factor").over(after), F.lit(1.0)))
+    weeks = steps.where("recebidas > 0").withColumns(
+        {"week_start": F.date_sub(sunday, 7 * (F.col("weeks") + 1)), "estimadas": F.col("recebidas") * F.col("growth")}
+    )
+    return weeks.withColumns(week_key_columns("week_start")).select(
+        "week_start", "ano_epi", "semana_epi", "estado", "recebidas", "estimadas", (1 / F.col("growth")).alias("completude")
+    )

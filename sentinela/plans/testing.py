@@ -15,7 +15,7 @@ from sentinela.functions.text import percent_text, thousands
 from sentinela.operators import filters
 from sentinela.operators.aggregates import COUNT_COLUMNS, outcome_count_columns, sum_counts, with_resulted_and_positivity
 from sentinela.operators.reshape import unpivot
-from sentinela.operators.windows import rank_by_latest_value
+from sentinela.operators.windows import rank_by_latest_value, with_position
 from sentinela.plans.registry import municipality_dimension
 from sentinela.sources.text_files import scan_file_set
 
@@ -401,3 +401,47 @@ def tests_vs_incidence_state_week(state_week: DataFrame, evolution_weekly: DataF
     return tests.join(cases, ["week_start", "uf"], "full_outer").select(
         "week_start", "uf", "testes_com_resultado", "testes_taxa_positivo", "incidencia", "mortalidade"
     )
+
+
+# Plotting order of the dashboard's categories.
+TYPE_ORDER = [K.UNDEFINED_TYPE, K.RAPID, K.PCR]
+OUTCOME_ORDER = ["pendente", "inconclusivo", "negativo", "positivo"]
+
+
+def testing_dashboard_series(state_week: DataFrame) -> DataFrame:
+    """Every chart series of the testing dashboard in long form, for all states together and for each one.
+
+    ``painel`` names the chart: notifications per test type, RT-PCR outcomes and
+    positivity per known test type. ``posicao`` is the plotting order of a
+    chart's categories, ``ordem`` that of a series' weeks.
+    """
+    choices = F.array_compact(F.array(F.lit(ALL_STATES), F.col("uf")))
+    sums = (
+        state_week.withColumn("uf", F.explode(choices))
+        .groupBy("uf", "week_start", "tipo_teste")
+        .agg(*sum_counts([*COUNT_COLUMNS, "testes_com_resultado"]))
+        .withColumn("_pendente", F.col("testes_total") - F.col("testes_com_resultado"))
+    )
+
+    def point(panel, category, levels, value):
+        return F.struct(
+            F.lit(panel).alias("painel"),
+            category.alias("categoria"),
+            K.level_position(category, levels).alias("posicao"),
+            value.cast("double").alias("valor"),
+        )
+
+    kind = K.restrict_to_levels("tipo_teste", TYPE_ORDER, fill=K.UNDEFINED_TYPE)
+    positivity = ratio_or_null("testes_positivos", "testes_com_resultado")
+    outcomes = [point("resultados_pcr", F.lit(o), OUTCOME_ORDER, F.col(OUTCOME_LABELS[o])) for o in OUTCOME_ORDER]
+    points = F.array_compact(
+        F.array(
+            point("notificacoes", kind, TYPE_ORDER, F.col("testes_total")),
+            F.when(F.col("tipo_teste").isNotNull(), point("positividade", kind, TYPE_ORDER, positivity)),
+            *[F.when(F.col("tipo_teste") == K.PCR, o) for o in outcomes],
+        )
+    )
+    series = sums.select("uf", "week_start", F.inline(points)).withColumns(week_key_columns("week_start"))
+    return with_position(series, ["painel", "uf", "categoria"], "week_start", "ordem").select(
+        "painel", "uf", "week_start", "ano_epi", "semana_epi", "categoria", "posicao", "ordem", "valor"
+    )
