@@ -15,6 +15,9 @@ REGISTRY_PATHS = {
     "uf": "microrregiao.mesorregiao.UF.sigla",
 }
 
+# The part of the registry service's nested records that the dimension needs.
+REGISTRY_SCHEMA = "id bigint, nome string, microrregiao struct<mesorregiao: struct<UF: struct<sigla: string>>>"
+
 
 def municipality_dimension(registry: DataFrame) -> DataFrame:
     """Code (decimal text), name and state abbreviation of every registry record."""

@@ -190,6 +190,18 @@ def severe_by_management(
     counted = per_facility.join(fac, per_facility["_codigo"] == fac["CO_CNES"], "left").withColumn(
         "GESTAO", K.management("DS_NATUREZA_JUR")
     )
+    return _management_weeks(counted)
+
+
+def management_of_enriched(cases: DataFrame, uf: str = "RJ") -> DataFrame:
+    """The table of :func:`severe_by_management` from cases that carry their management already."""
+    rows = cases.where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1))
+    keys = ["SG_UF_NOT", "DT_NOTIFIC", "GESTAO", K.icu_class("UTI").alias("UTI")]
+    return _management_weeks(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _management_weeks(counted: DataFrame) -> DataFrame:
+    """Full weeks of counted cases (``_n`` per day, management and ICU class) with each group's share."""
     keys = ["SG_UF_NOT", "GESTAO", "UTI"]
     counts = _weekly_counts(_daily_counts(counted, keys, weight="_n"), keys).where(F.col("N_DIAS_SEMANA") == 7)
     counts = with_share(counts, "n", ["week_start", "UTI"], "prop")

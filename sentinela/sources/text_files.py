@@ -9,6 +9,12 @@ identifiers stay text, and declared numeric columns are converted with
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,6 +166,47 @@ def scan_file_set(
     return df.select(*cols)
 
 
+def scan_by_header(
+    spark: SparkSession,
+    path: str | list[str],
+    columns: list[str],
+    null_values: tuple[str, ...] = ("", "NA"),
+    semicolon_encoding: str = LATIN1,
+) -> DataFrame:
+    """The named columns, as text, of every file below ``path``, each file read by its own header.
+
+    Files may differ in the order of their columns and in having more of them; a
+    file without one of ``columns`` fails the call. A header with semicolons marks
+    a file in ``semicolon_encoding``, others are comma files in UTF-8. Quoted
+    fields may hold line breaks, so one task reads a whole file, compressed or
+    not: a large feed should arrive as many files.
+
+    The driver reads the first line of each file and nothing else. Files with
+    equal headers are one scan.
+    """
+    files = [unquote(f) for f in spark.read.option("recursiveFileLookup", True).text(path).inputFiles()]
+    with ThreadPool(8) as pool:
+        first_lines = pool.map(lambda file: spark.read.text(file).first(), files)
+    layouts = defaultdict(list)
+    for file, line in zip(files, first_lines):
+        if line is not None:
+            layouts[line["value"].removeprefix("\ufeff").rstrip("\r")].append(file)
+    scans = [spark.createDataFrame([], _text_schema(columns))]
+    for header, same_layout in layouts.items():
+        sep = ";" if ";" in header else ","
+        names = next(csv.reader([header], delimiter=sep))
+        missing = set(columns) - set(names)
+        if missing:
+            raise ValueError(f"{same_layout[0]} has no column {', '.join(sorted(missing))}")
+        # Columns nobody asked for are only counted, so their names need not be readable or unique.
+        schema = _text_schema([name if name in columns else f"unread {n}" for n, name in enumerate(names)])
+        reader = spark.read.schema(schema).option("header", True).option("multiLine", True).option("sep", sep)
+        reader = reader.option("escape", '"').option("encoding", semicolon_encoding if sep == ";" else "UTF-8")
+        scans.append(reader.csv(same_layout).select(*columns))
+    rows = reduce(DataFrame.unionByName, scans)
+    return rows.select(*[F.when(~F.col(c).isin(*null_values), F.col(c)).alias(c) for c in columns])
+
+
 def flatten_struct(df: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Select nested struct leaves under new names (``alias -> a.b.c``).
 
