@@ -231,16 +231,15 @@ class StateEvolutionStore:
         """
         if self.weekly.committed(batch_id):
             return False
-        incoming = day_summaries(state_daily)
-        stored = self.days.read()
-        cols = DAY_SCHEMA.names
-        changed = incoming.join(stored, [incoming[c].eqNullSafe(stored[c]) for c in cols], "left_anti")
-        first = changed.groupBy("uf").agg(F.min(week_start("date")).alias("_from"))
-        # The changed states are fixed before the stored days are rewritten
-        # (the plan above reads them), and reused when a stopped batch resumes.
-        changes = f"{self.root}/_changes/{batch_id}"
+        # The feed is summed up once. A stopped batch resumes from that copy and
+        # from the changed states found before the stored days were rewritten.
+        feed, changes = f"{self.root}/_feed/{batch_id}", f"{self.root}/_changes/{batch_id}"
         if not path_exists(self.spark, f"{changes}/_SUCCESS"):
-            first.write.mode("overwrite").parquet(changes)
+            day_summaries(state_daily).write.mode("overwrite").parquet(feed)
+        incoming, stored = self.spark.read.schema(DAY_SCHEMA).parquet(feed), self.days.read()
+        if not path_exists(self.spark, f"{changes}/_SUCCESS"):
+            changed = incoming.join(stored, [incoming[c].eqNullSafe(stored[c]) for c in DAY_SCHEMA.names], "left_anti")
+            changed.groupBy("uf").agg(F.min(week_start("date")).alias("_from")).write.mode("overwrite").parquet(changes)
         # One row per state: bounded, broadcast.
         first = F.broadcast(self.spark.read.parquet(changes))
         new_days = incoming.join(first.select("uf"), "uf", "left_semi")

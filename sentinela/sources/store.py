@@ -5,8 +5,8 @@ Spark user writes it by hand: the table is partitioned (by week or state),
 a batch touches a few partitions, and only those partitions are rewritten
 with dynamic partition overwrite. Each batch goes through three steps:
 
-1. the new content of the touched partitions is computed and written to a
-   staging folder named after the batch;
+1. the batch's rows are computed once and written down, then merged with the
+   touched partitions into a staging folder named after the batch;
 2. the staging folder replaces the touched partitions;
 3. a one-row commit record is written for the batch.
 
@@ -82,6 +82,9 @@ class GroupStore:
             return False
         staging = f"{self.root}/_staging/{batch_id}"
         if not path_exists(self.spark, f"{staging}/_SUCCESS"):
+            incoming = f"{self.root}/_incoming/{batch_id}"
+            new_rows.select(*self.schema.names).write.mode("overwrite").parquet(incoming)
+            new_rows = self.spark.read.schema(self.schema).parquet(incoming)
             touched = new_rows.select(self.partition_col).distinct()
             old = self.read().join(touched, self.partition_col, "left_semi")
             merge(old, new_rows).select(*self.schema.names).write.mode("overwrite").parquet(staging)
@@ -106,7 +109,7 @@ class GroupStore:
 
         def merge(old: DataFrame, new: DataFrame) -> DataFrame:
             kept = old.join(new.select(*keys), [old[k].eqNullSafe(new[k]) for k in keys], "left_anti")
-            return kept.unionByName(new.select(*self.schema.names))
+            return kept.unionByName(new)
 
         return self._apply(batch_id, rows, merge, record)
 
@@ -115,7 +118,7 @@ class GroupStore:
         keys = self.keys
 
         def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-            both = old.unionByName(new.select(*self.schema.names))
+            both = old.unionByName(new)
             return both.groupBy(*keys).agg(*combine)
 
         return self._apply(batch_id, rows, merge, record)
