@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentinela.config import run_dir
 from sentinela.llm import exact_duplicates as exact
 from sentinela.llm import mixing, near_duplicates, packing, toxicity
-from sentinela.llm.common import documents
+from sentinela.llm.common import checkpointed, documents
 from sentinela.sources.tables import read_table
 
 
@@ -31,10 +31,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts; of rows that repeat it, one."""
-    kept = chosen(docs, exact.exact_duplicates(docs).where("kept"))
+    kept = checkpointed(exact.exact_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")))
+    # Only rows whose id repeats have to meet; the texts of all others stay where they are.
+    repeated = chosen(docs, kept.where("rows > 1"))
     repeats = Window.partitionBy("doc_id", exact.digest(exact.squeezed())).orderBy(F.length("text").desc())
     place = "row of its text"
-    return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(place)
+    first = repeated.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(place)
+    return chosen(docs, kept.where("rows = 1")).unionByName(first)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
