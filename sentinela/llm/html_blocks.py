@@ -12,8 +12,10 @@ PIECES = re.compile(
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[a-z]+")
-# Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template svg iframe object textarea select option title".split())
+# Elements that never hold text of the page and end at nothing but their end tag: without one, at the end of the page.
+RAW = frozenset("script style textarea title".split())
+# Others without text of the page. Left open, they hide nothing.
+SILENT = frozenset("noscript template svg iframe object select datalist".split())
 # Elements within a line of text; all others begin and end blocks.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter "
@@ -34,6 +36,37 @@ class Block:
     linked: int
 
 
+def closed(html: str, tag: str) -> dict[int, int]:
+    """Start and end of every element of a kind that has an end tag of its own, nested ones too."""
+    empty = r"(?![^<>]*/>)" if tag == "svg" else ""
+    found, begun = {}, []
+    for piece in re.finditer(rf"<{tag}(?=[\s/>]){empty}|(?P<end></{tag}\s*>)", html, re.IGNORECASE):
+        if not piece["end"]:
+            begun.append(piece.start())
+        elif begun:
+            found[begun.pop()] = piece.end()
+    return found
+
+
+def option_end(html: str, at: int) -> int:
+    """End of an option whose content begins at ``at``.
+
+    An option holds words and inline elements. It needs no end tag: the next
+    option, any other block and the end of its parent end it too.
+    """
+    depth = 0
+    while piece := PIECES.search(html, at):
+        tag = (piece["tag"] or "").lower()
+        if tag == "option" and piece["end"]:
+            return piece.end()
+        if tag and tag not in VOID & INLINE:
+            depth += -1 if piece["end"] else 1
+            if tag not in INLINE or depth < 0:
+                return piece.start()
+        at = piece.end()
+    return len(html)
+
+
 def blocks(html: str) -> list[Block]:
     """Text blocks of a page in order, references decoded and white space made single spaces.
 
@@ -43,6 +76,7 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
+    silent: dict[str, dict[int, int]] = {}
     linked = links = at = 0
 
     def finish() -> None:
@@ -62,6 +96,12 @@ def blocks(html: str) -> list[Block]:
             continue
         tag = piece["tag"].lower()
         if tag in SILENT and not piece["end"]:
+            if tag not in silent:
+                silent[tag] = closed(html, tag)
+            at = silent[tag].get(piece.start(), at)
+        elif tag == "option" and not piece["end"]:
+            at = option_end(html, at)
+        elif tag in RAW and not piece["end"]:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
         elif tag in INLINE:

@@ -24,6 +24,29 @@ def test_blocks_of_a_broken_page():
     assert blocks("") == [] and [b.text for b in blocks("1 < 2 > 0")] == ["1 < 2 > 0"]
 
 
+def test_elements_without_an_end_tag_hide_no_text_after_them():
+    def texts(html):
+        return [b.text for b in blocks(html)]
+
+    article = "<article><p>One</p><p>Two</p></article>"
+    for before in (
+        '<datalist id="towns"><option value="A"><option value="B">B</datalist>',
+        '<svg class="icon" viewBox="0 0 9 9"/>',
+        '<svg class="icon">',
+        "<select><option>A<option>B",
+        "<div><option>A<option><b>B</b></div>",
+        "<option>A<hr>",
+        '<iframe src="a"/>',
+        "<noscript>",
+    ):
+        assert texts(before + article) == ["One", "Two"]
+        later = "<select><option>C</option></select><svg><text>C</text></svg><iframe>C</iframe><noscript>C</noscript>"
+        assert texts(before + article + later) == ["One", "Two"]
+    assert texts("<svg>a<svg/>b<svg>c</svg>d</svg>One<template>a<template>b</template>c</template> two") == ["One two"]
+    assert texts("<span><option>A</span>One<option>B <i>b</i></option> two") == ["One two"]
+    assert texts("<p>One</p><script>var a = 1; <p>no</p>") == ["One"]
+
+
 def test_slopes_equal_small_differences():
     rng = np.random.default_rng(2)
     model = labeller.Labeller.new(rng)
