@@ -151,33 +151,46 @@ def learn_stems(toxic: list[list[str]], clean: list[list[str]], least: int = 3,
     return chosen
 
 
+def _mark(parts: list[bytes]) -> int:
+    """Smallest hash of the phrases of three words, which near copies share."""
+    phrases = zip(parts, parts[1:], parts[2:])
+    return min((xxhash.xxh64_intdigest(b" ".join(p)) >> 1 for p in phrases), default=len(parts))
+
+
+def _parts(text: bytes) -> list[bytes]:
+    return fold(text.decode("utf-8", "replace")).encode().split()
+
+
 def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, folds: int = 5, held_out: int = 0) -> Lexicon:
     """Learn a lexicon from at most ``rows`` labelled documents of either class.
 
     Documents whose fold is ``held_out`` are not used. Of documents that share
     their rarest-hashed phrase, which near copies do, one is used. Without toxic
-    labels the lexicon is empty and every text scores 0.
+    labels the lexicon is empty and every text scores 0. The texts themselves stay
+    on the executors: only beginnings of their distinct words and their densities
+    are collected.
     """
     sample = docs.join(F.broadcast(labelled(labels, "toxic", folds, held_out, rows)), "doc_id")
 
     def features(texts: list[bytes]) -> list:
-        words, marks = [], []
-        for text in texts:
-            parts = fold(text.decode("utf-8", "replace")).encode().split()
-            phrases = zip(parts, parts[1:], parts[2:])
-            marks.append(min((xxhash.xxh64_intdigest(b" ".join(p)) >> 1 for p in phrases), default=len(parts)))
-            words.append([w.decode() for w in set(parts) if len(w) >= STEM.start])
-        return [words, marks, texts]
-
-    known = map_texts(sample, "words array<string>, mark bigint, text binary", features)
+        parts = [_parts(text) for text in texts]
+        words = [[w.decode()[: STEM.stop - 1] for w in set(p) if len(w) >= STEM.start] for p in parts]
+        return [words, [_mark(p) for p in parts]]
+
+    known = map_texts(sample, "words array<string>, mark bigint", features)
     known = known.join(F.broadcast(labelled(labels, "toxic", folds, held_out, rows)), "doc_id")
     found = known.dropDuplicates(["label", "mark"]).orderBy("doc_id").collect()
     toxic, clean = ([r for r in found if r.label == value] for value in (1, 0))
     if not toxic:
         return Lexicon({})
     lexicon = Lexicon(learn_stems([r.words for r in toxic], [r.words for r in clean]))
-    high = np.sort(lexicon.densities([bytes(r.text) for r in toxic]))
-    low = np.sort(lexicon.densities([bytes(r.text) for r in clean]))
+
+    def weigh(texts: list[bytes]) -> list:
+        return [[_mark(_parts(text)) for text in texts], lexicon.densities(texts)]
+
+    weighed = map_texts(sample, "mark bigint, density double", weigh).groupBy("doc_id", "mark")
+    density = {(r.doc_id, r.mark): r.density for r in weighed.agg(F.min("density").alias("density")).collect()}
+    low, high = (np.sort([density[r.doc_id, r.mark] for r in group]) for group in (clean, toxic))
     return Lexicon(lexicon.weights, middle=halfway(low, high))
 
 

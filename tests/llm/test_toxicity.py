@@ -40,6 +40,22 @@ def test_held_out_documents_are_told_apart(spark):
     assert scored.where(F.col("predicted") != F.col("toxic")).count() == 0 < scored.where("toxic = 1").count()
 
 
+def test_learning_collects_no_texts(spark):
+    rng = random.Random(6)
+    words = sentence(rng, 200).split()
+    rows = [(n, " ".join(rng.choices(words + INSULTS[: n % 2], k=20_000))) for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    marks = spark.createDataFrame([(n, n % 2) for n in range(40)], "doc_id bigint, toxic int")
+    conf, limit = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = conf.get(limit, "1g")
+    conf.set(limit, "1m")
+    try:
+        lexicon = tox.learn(docs, marks)
+    finally:
+        conf.set(limit, before)
+    assert any(tox.fold(INSULTS[0])[1:].startswith(stem) for stem in lexicon.weights)
+
+
 def test_odd_rows_and_no_labels(spark):
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
     docs = odd_documents(spark)
