@@ -26,21 +26,21 @@ CELLS = 1 << 14
 ARTICLE_PATHS = (
     "article", "main", "main article", "div .content", "div .main .content", "div .post .body", "div .entry .content",
     "section .story", "div .article", "div .text", "div .page .content", "div",
-)
+)
 AROUND_PATHS = (
     "nav ul li", "nav", "header", "header div", "header nav ul li", "div .header", "div .menu ul li", "ul .nav li",
     "div .breadcrumb", "div .navigation ul li", "div .top .bar",
     "div .ad", "div .ads", "div .advert", "div .advertisement", "div .banner", "div .sponsored p", "div .promo p",
     "div .cookie p", "div .cookie .notice p", "div .notice p", "div .consent p", "div .popup p", "div .alert",
     "form", "form p", "form label", "form div", "div .newsletter p", "div .subscribe form p", "div .search form",
-)
+)
 AFTER_PATHS = (
     "aside", "aside p", "aside ul li", "div .sidebar p", "div .sidebar ul li", "div .widget p", "div .related ul li",
     "div .share", "div .social ul li", "div .tags",
     "section .comments p", "section .comments article p", "div .comments div .comment p", "div .comment p",
     "ol .comments li p", "div .comment .body p", "section .comments h2", "div .responses p", "div .discussion p",
     "footer", "footer p", "footer ul li", "div .footer", "div .footer p", "div .copyright", "div .legal p",
-)
+)
 
 
 @lru_cache(maxsize=1 << 16)

@@ -28,7 +28,7 @@ LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
 FEATURES = (
     "words", "bytes_per_word", "symbols_per_word", "exclamations_per_word", "upper_share", "digit_share",
     "letter_share", "distinct_words", "distinct_pairs", "same_as_last", "repeated_lines", "words_per_line",
-)
+)
 
 
 def features(text: bytes) -> tuple[float, ...]:

@@ -19,7 +19,9 @@ from sentinela.llm import (
     repeated_text,
     repetition,
     sharding,
+    token_counts,
     toxicity,
+    whitening,
 )
 from sentinela.llm.common import documents, fold
 from sentinela.sources.tables import read_table
@@ -84,3 +86,14 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, tables_dir, "pages")
     return html_text.main_text(pages, html_text.learn(pages))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document, and whether they exceed a context of 2048."""
+    return token_counts.token_counts(documents(spark, tables_dir), limit=2048)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 leading components of the table, with unit variance in each."""
+    vectors = whitening.fixed_point(read_table(spark, tables_dir, "embeddings"), steps=64, offset=1_000_000)
+    return whitening.whitened(vectors, components=32)

@@ -94,4 +94,4 @@ def repetition(docs: DataFrame, least_words: int = 20, most_repeat_percent: int
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & calm).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "gram_share", "line_share",
-    )
+    )

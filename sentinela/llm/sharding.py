@@ -89,7 +89,7 @@ def shards(docs: DataFrame, count: int = 16) -> DataFrame:
         "doc_id", "size", "text_crc32",
         F.element_at(_curve(), cell + 1).alias("curve"),
         F.pmod(mixed, F.lit(SLICES)).alias("slice"),
-    )
+    )
     slices = rows.groupBy("curve", "slice").agg(F.count("*").alias("rows"))
     cells = slices.groupBy(F.col("curve").alias("cell")).agg(F.sum("rows").alias("cell_rows"))
     cells = cells.select(
@@ -109,7 +109,7 @@ def shards(docs: DataFrame, count: int = 16) -> DataFrame:
     return ranked.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
         slot.cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "curve",
-    )
+    )
 
 
 def write_shards(docs: DataFrame, path: str, count: int = 16) -> None:

@@ -32,7 +32,7 @@ LOOK_ALIKES = {
     "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "α": "a", "β": "b", "ε": "e", "ι": "i",
     "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s",
-}
+}
 # Accented letters that languages tell apart from the plain ones. Other accents are disguise.
 OWN_LETTERS = "äöüßàâçéèêëîïôùûœæñáíóúåøãõ"
 # Harmless phrases that contain words of abuse.

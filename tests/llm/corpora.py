@@ -22,7 +22,7 @@ def odd_texts() -> list[str | None]:
     return [
         None, "", "  \n\t", *base, base[2], base[2] + " ", base[4].upper(), " ".join(edited), None,
         base[3].replace(" ", "\n"), "é ß 漢字 \x1c x", "one", "one", sentence(rng, 60_000),
-    ]
+    ]
 
 
 def rows(texts: list[str | None]) -> list[tuple]:

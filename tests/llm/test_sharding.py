@@ -51,7 +51,7 @@ def test_written_shards_hold_narrow_ranges(spark, tmp_path):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") * 7 % 1000).cast("int")).alias("text"),
         F.lit("en").alias("lang"), F.concat(F.lit("s"), F.col("id") % 16 + 10).alias("source"),
-    )
+    )
     sharding.write_shards(docs, f"{tmp_path}/shards", 16)
     back = spark.read.parquet(f"{tmp_path}/shards")
     assert back.count() == 4000
