@@ -167,7 +167,7 @@ def severe_outcome_week(cases: DataFrame) -> DataFrame:
         "SG_UF_NOT", "week_start", "ano_epi", "semana_epi", "CLASSI_FIN", "casos", "obitos",
         "internados_com_desfecho", "obitos_internados",
         ratio_or_null("obitos_internados", "internados_com_desfecho").alias("letalidade_hospitalar"),
-    )
+    )
 
 
 def severe_by_management(
