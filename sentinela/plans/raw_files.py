@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types
 
 from sentinela.config import ANALYSIS_START, DEFAULT_AS_OF, run_dir
@@ -15,6 +16,13 @@ from sentinela.sources.text_files import LATIN1, cast_declared, read_json_record
 NOTIFICATION_COLUMNS = ["dataNotificacao", "municipioIBGE", "tipoTeste", "resultadoTeste", "evolucaoCaso", "classificacaoFinal"]
 NOTIFICATION_NULLS = ("", "null")
 
+# The fields of a whole notification record.
+RECORD_COLUMNS = [
+    "notificacao_id", "arquivo", "dataNotificacao", "recebido_em", "municipioIBGE", "estado",
+    "tipoTeste", "resultadoTeste", "evolucaoCaso", "classificacaoFinal", "idade",
+]
+RECORD_TYPES = {"notificacao_id": "bigint", "recebido_em": "timestamp", "idade": "int"}
+
 CASE_COLUMNS = ["caso_id", *S.DATE_COLUMNS, "SG_UF_NOT", "CO_UNI_NOT", "CLASSI_FIN", "HOSPITAL", "UTI"]
 FACILITY_COLUMNS = ["CO_CNES", "NO_FANTASIA", "CO_NATUREZA_JUR"]
 NATURE_COLUMNS = ["CO_NATUREZA_JUR", "DS_NATUREZA_JUR"]
@@ -41,6 +49,33 @@ def tests_refresh_from_files(
     return sinks.write_and_reload(spark, table, f"{out_dir}/testes_municipios.csv")
 
 
+def notification_records_quarantine(
+    spark: SparkSession, notification_files: str | list[str], encoding: str = LATIN1, out_dir: str | None = None
+) -> DataFrame:
+    """Split the records of notification files by whether they have as many fields as their header.
+
+    All files are parsed once. Typed rows go to ``registros/tabela=notificacoes``,
+    and records with missing or surplus fields to ``registros/tabela=quarentena``,
+    with their text as it stands in the file. Returns the quarantine: file name
+    and id as the record gives them, its number of fields, reason and text.
+    """
+    rows = scan_by_header(spark, notification_files, RECORD_COLUMNS, ("",), encoding, damaged_column="damaged")
+    fields = F.col("damaged.fields")
+    reason = F.when(fields < F.col("damaged.expected"), "faltam campos").otherwise("sobram campos")
+    table = cast_declared(rows, RECORD_TYPES).select(
+        *RECORD_COLUMNS,
+        fields.alias("campos"),
+        F.when(fields.isNotNull(), reason).alias("motivo"),
+        F.col("damaged.record").alias("registro"),
+        F.when(fields.isNull(), "notificacoes").otherwise("quarentena").alias("tabela"),
+    )
+    path = f"{out_dir or run_dir(spark, 'notification_records_quarantine')}/registros"
+    table.write.mode("overwrite").partitionBy("tabela").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).where("tabela = 'quarentena'").select(
+        "arquivo", "notificacao_id", "campos", "motivo", "registro"
+    )
+
+
 def severe_analysis_from_extract(
     spark: SparkSession,
     case_files: str,

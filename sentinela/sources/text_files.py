@@ -12,14 +12,16 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from functools import reduce
-from multiprocessing.pool import ThreadPool
+from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LATIN1 = "ISO-8859-1"
+# Bytes from which only the beginning of a file is read for its first line.
+LARGE_FILE = 64 * 1024 * 1024
 
 
 def _text_schema(names) -> T.StructType:
@@ -166,12 +168,56 @@ def scan_file_set(
     return df.select(*cols)
 
 
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every file below ``path``, none of which is opened.
+
+    ``file`` is its path as ``_metadata.file_path`` gives it, ``size`` its length in
+    bytes and ``modified`` the time it was last written, in milliseconds since 1970.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified")
+    )
+
+
+def first_lines(spark: SparkSession, files: dict[str, int], large: int = LARGE_FILE) -> dict[str, str]:
+    """The first line of each file (path to size in bytes), except empty files.
+
+    Small files are read in one pass that keeps one line of each. Of files of
+    ``large`` bytes or more, a task each reads the beginning only. That is one job
+    for each kind, whatever the number of files.
+    """
+    found = {}
+    small = [file for file, size in files.items() if 0 < size < large]
+    if small:
+        lines = spark.read.text(small).select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        first = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("value"))
+        found = {row["file_path"]: row["value"] for row in first.collect()}
+    rest = [file for file, size in files.items() if size >= large]
+    if rest:
+        # A session of its own, so that these settings hold for this read alone: no file is split or shares a task.
+        session = spark.newSession()
+        for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+            session.conf.set(setting, str(2**42))
+        lines = session.read.text(rest).select("value", "_metadata.file_path")
+        found |= {row["file_path"]: row["value"] for row in lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()}
+    return {unquote(file): line.removeprefix("\ufeff").rstrip("\r") for file, line in found.items()}
+
+
+def number_of_fields(record: Column, sep: str) -> Column:
+    """How many fields a record of a delimited file has; separators within quotes do not count."""
+    bare = F.regexp_replace(record, r'"(?:[^"]|"")*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1
+
+
 def scan_by_header(
     spark: SparkSession,
     path: str | list[str],
     columns: list[str],
     null_values: tuple[str, ...] = ("", "NA"),
     semicolon_encoding: str = LATIN1,
+    file_column: str | None = None,
+    damaged_column: str | None = None,
 ) -> DataFrame:
     """The named columns, as text, of every file below ``path``, each file read by its own header.
 
@@ -181,17 +227,24 @@ def scan_by_header(
     fields may hold line breaks, so one task reads a whole file, compressed or
     not: a large feed should arrive as many files.
 
-    The driver reads the first line of each file and nothing else. Files with
+    ``file_column`` receives the path of each row's file. ``damaged_column`` is
+    null for records with as many fields as their header. For others it holds the
+    record's text, its number of fields and that of the header (``record``,
+    ``fields``, ``expected``), and the columns hold the fields in their places.
+
+    The driver gets the first line of each file and nothing else. Files with
     equal headers are one scan.
     """
-    files = [unquote(f) for f in spark.read.option("recursiveFileLookup", True).text(path).inputFiles()]
-    with ThreadPool(8) as pool:
-        first_lines = pool.map(lambda file: spark.read.text(file).first(), files)
+    found = {unquote(row["file"]): row["size"] for row in list_files(spark, path).collect()}
+    headers = first_lines(spark, found)
     layouts = defaultdict(list)
-    for file, line in zip(files, first_lines):
-        if line is not None:
-            layouts[line["value"].removeprefix("\ufeff").rstrip("\r")].append(file)
-    scans = [spark.createDataFrame([], _text_schema(columns))]
+    for file in found:
+        if file in headers:
+            layouts[headers[file]].append(file)
+    extra = [F.lit(None).cast("string").alias(file_column)] if file_column else []
+    if damaged_column:
+        extra.append(F.lit(None).cast("struct<record: string, fields: int, expected: int>").alias(damaged_column))
+    scans = [spark.createDataFrame([], _text_schema(columns)).select("*", *extra)]
     for header, same_layout in layouts.items():
         sep = ";" if ";" in header else ","
         names = next(csv.reader([header], delimiter=sep))
@@ -199,12 +252,20 @@ def scan_by_header(
         if missing:
             raise ValueError(f"{same_layout[0]} has no column {', '.join(sorted(missing))}")
         # Columns nobody asked for are only counted, so their names need not be readable or unique.
-        schema = _text_schema([name if name in columns else f"unread {n}" for n, name in enumerate(names)])
-        reader = spark.read.schema(schema).option("header", True).option("multiLine", True).option("sep", sep)
+        read = [name if name in columns else f"unread {n}" for n, name in enumerate(names)]
+        reader = spark.read.option("header", True).option("multiLine", True).option("sep", sep)
         reader = reader.option("escape", '"').option("encoding", semicolon_encoding if sep == ";" else "UTF-8")
-        scans.append(reader.csv(same_layout).select(*columns))
+        extra = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+        if damaged_column:
+            read.append("damaged record")
+            reader = reader.option("columnNameOfCorruptRecord", "damaged record")
+            record = F.col("damaged record")
+            parts = (record.alias("record"), number_of_fields(record, sep).alias("fields"), F.lit(len(names)).alias("expected"))
+            extra.append(F.when(record.isNotNull(), F.struct(*parts)).alias(damaged_column))
+        scans.append(reader.schema(_text_schema(read)).csv(same_layout).select(*columns, *extra))
     rows = reduce(DataFrame.unionByName, scans)
-    return rows.select(*[F.when(~F.col(c).isin(*null_values), F.col(c)).alias(c) for c in columns])
+    filled = [F.when(~F.col(c).isin(*null_values), F.col(c)).alias(c) for c in columns]
+    return rows.select(*filled, *[c for c in (file_column, damaged_column) if c])
 
 
 def flatten_struct(df: DataFrame, paths: dict[str, str]) -> DataFrame:
