@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,7 +22,9 @@ from sentinela.llm.common import map_texts
 
 NO_PAIR = np.int32(2**31 - 1)
 # Words whose counts a worker keeps before it starts anew.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
+# Bytes of text split into words in one go; a longer text is split on its own.
+BYTES_AT_ONCE = 2_000_000
 
 
 class MergeTable:
@@ -123,11 +127,16 @@ class TokenCounter:
         return [(pretoken, n) for (pretoken, _), n in zip(found, before) if pretoken]
 
     def count(self, texts: list[bytes]) -> list[int]:
-        words = [text.split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*words).difference(self.known)))
-        return [sum(map(self.known.__getitem__, some)) for some in words]
+        counts: list[int] = []
+        # Texts are dealt by the place where they start in the batch.
+        dealt = (np.cumsum([0, *map(len, texts)])[:-1] // BYTES_AT_ONCE).tolist()
+        for _, portion in groupby(zip(dealt, texts), key=itemgetter(0)):
+            words = [text.split() for _, text in portion]
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            self._learn(list(set().union(*words).difference(self.known)))
+            counts += [sum(map(self.known.__getitem__, some)) for some in words]
+        return counts
 
     def _learn(self, words: list[bytes]) -> None:
         totals = np.zeros(len(words), np.int64)
