@@ -113,10 +113,10 @@ class MunicipalTestStore:
         was stopped is finished with its own bounds first, whatever has arrived since.
         """
         plans = f"{self.store.root}/_plans"
-        if path_exists(self.spark, plans):
-            for plan in self.spark.read.schema(PLAN_SCHEMA).json(f"{plans}/*").orderBy("received_to").collect():
-                if not self.store.committed(batch_name("received", plan.received_from, plan.received_to)):
-                    self.merge_received(notifications, plan.received_from, plan.received_to)
+        stopped = [f"{plans}/{name}" for name in folder_names(self.spark, plans) if not self.store.committed(name)]
+        if stopped:
+            for plan in self.spark.read.schema(PLAN_SCHEMA).json(stopped).orderBy("received_to").collect():
+                self.merge_received(notifications, plan.received_from, plan.received_to)
         start = self.merged_to()
         newest = received_between(notifications, start, until).agg(
             F.date_format(F.max("recebido_em") + F.expr("interval 1 microsecond"), BOUND_FORMAT)
@@ -244,7 +244,7 @@ class StateEvolutionStore:
         first = F.broadcast(self.spark.read.parquet(changes))
         new_days = incoming.join(first.select("uf"), "uf", "left_semi")
         self.days.replace_groups(batch_id, new_days)
-        days = self.days.read().join(first.select("uf"), "uf", "left_semi")
+        days = self.days.read_partitions_of(first)
         rebuilt = weekly_from_days(days, population).join(first, "uf").where(F.col("week_start") >= F.col("_from"))
         return self.weekly.replace_groups(batch_id, rebuilt.drop("_from"))
 

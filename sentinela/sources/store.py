@@ -69,6 +69,17 @@ class GroupStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.table_path).select(*self.schema.names)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that ``rows`` touch; no other partition is read.
+
+        The few partition values go into the filter as constants, which the scan
+        uses to skip folders. A join with them would read the whole table.
+        """
+        column = F.col(self.partition_col)
+        values = [row[0] for row in rows.select(self.partition_col).distinct().collect()]
+        touched = column.isin([v for v in values if v is not None])
+        return self.read().where(touched | column.isNull() if None in values else touched)
+
     def committed(self, batch_id: str) -> bool:
         return path_exists(self.spark, f"{self.root}/_commits/{batch_id}/_SUCCESS")
 
@@ -85,9 +96,7 @@ class GroupStore:
             incoming = f"{self.root}/_incoming/{batch_id}"
             new_rows.select(*self.schema.names).write.mode("overwrite").parquet(incoming)
             new_rows = self.spark.read.schema(self.schema).parquet(incoming)
-            touched = new_rows.select(self.partition_col).distinct()
-            old = self.read().join(touched, self.partition_col, "left_semi")
-            merge(old, new_rows).select(*self.schema.names).write.mode("overwrite").parquet(staging)
+            merge(self.read_partitions_of(new_rows), new_rows).select(*self.schema.names).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)
         (
             # One file per touched partition, unless adaptive execution splits

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types
 
 from sentinela.plans import incremental as I
 from sentinela.plans import jobs
 from sentinela.plans import evolution as E
 from sentinela.plans import testing as T
+from sentinela.sources.store import GroupStore
 from sentinela.sources.tables import Tables
 from tests.compare import assert_same_rows
 
@@ -175,3 +177,24 @@ def test_failed_refresh_leaves_the_published_version(spark, sf001, tmp_path, mon
         pass
     assert jobs.published_version(spark, root).first() == before
     assert jobs.tests_week_bounds(spark, sf001, refreshed=root).count() == 1
+
+
+def test_a_merge_reads_only_the_partitions_it_touches(spark, tmp_path):
+    schema = types.StructType.fromDDL("k int, n bigint, p string")
+    store = GroupStore(spark, str(tmp_path), schema, ["p", "k"], "p")
+    rows = spark.createDataFrame([(k, k, None if k == 9 else f"p{k}") for k in range(10)], schema)
+    store.add_groups("first", rows, [F.sum("n").alias("n")])
+    touched = store.read_partitions_of(rows.where("k = 3"))
+    assert "PartitionFilters: [isnotnull(p" in touched._jdf.queryExecution().toString() or "PartitionFilters: [p" in touched._jdf.queryExecution().toString()
+    # The files of all other partitions are made unreadable: a merge that opened one would fail.
+    kept = {}
+    for path in (tmp_path / "table").rglob("*.parquet"):
+        if path.parent.name not in ("p=p3", "p=__HIVE_DEFAULT_PARTITION__"):
+            kept[path] = path.read_bytes()
+            path.write_bytes(b"broken")
+    store.add_groups("second", rows.where("k in (3, 9)"), [F.sum("n").alias("n")])
+    for path, content in kept.items():
+        path.write_bytes(content)
+    for path in (tmp_path / "table").rglob(".*.crc"):
+        path.unlink()
+    assert {r.k: r.n for r in store.read().collect()} == {k: k for k in range(10)} | {3: 6, 9: 18}
