@@ -20,18 +20,19 @@ CASE_COLUMNS = ["casos_estado", "casos_municipios", "casos_lugares", "casos_noti
 
 def _feed_cases(feed: DataFrame, place: str, cases: str, name: str) -> DataFrame:
     """Cases per week and state of a daily feed; a day that a place reports twice counts once."""
-    days = leaf_rows(feed, "state", None).select("date", place, F.col("state").alias("uf"), F.col(cases).alias(name)).distinct()
-    return days.groupBy(week_start("date").alias("week_start"), "uf").agg(sum0(name).alias(name))
+    days = leaf_rows(feed, "state", None).groupBy("date", place).agg(F.max("state").alias("uf_"), F.max(cases).alias(name))
+    return days.groupBy(week_start("date").alias("week_start"), F.col("uf_").alias("uf")).agg(sum0(name).alias(name))
 
 
 def _notified_cases(notifications: DataFrame, registry: DataFrame, start, as_of) -> DataFrame:
-    """Confirmed notifications per week and state of the municipality, each notification once."""
+    """Confirmed notifications per week and state of the municipality, each notification id once."""
     rows = kept_notifications(notifications, start, as_of, True, NOTIFICATION_FILE_PATTERN)
-    confirmed = rows.where(K.is_confirmed("resultadoTeste", "classificacaoFinal")).select(
-        "notificacao_id", week_start("data").alias("week_start"), F.col("municipioIBGE").alias("municipio_ibge")
+    confirmed = rows.where(K.is_confirmed("resultadoTeste", "classificacaoFinal"))
+    once = confirmed.groupBy("notificacao_id").agg(
+        F.min(F.struct(week_start("data").alias("week_start"), F.col("municipioIBGE").alias("municipio_ibge"))).alias("n")
     )
     # Counted per municipality before the registry lookup, so a busy city is one row a week there.
-    counts = confirmed.distinct().groupBy("week_start", "municipio_ibge").agg(F.count(F.lit(1)).alias("n"))
+    counts = once.groupBy("n.week_start", "n.municipio_ibge").agg(F.count(F.lit(1)).alias("n"))
     known = municipality_dimension(registry).where(F.col("uf").isNotNull())
     return counts.join(known, "municipio_ibge").groupBy("week_start", "uf").agg(F.sum("n").alias("casos_notificados"))
 

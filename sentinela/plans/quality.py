@@ -106,19 +106,6 @@ def notification_delay_quantiles_approx(
     )
 
 
-__all__ = [
-    "with_reason",
-    "quarantine",
-    "clean",
-    "reason_counts",
-    "unknown_municipality_notifications",
-    "notification_delay_week",
-    "reporting_municipalities_approx",
-    "notification_delay_quantiles_approx",
-    "week_start",
-]
-
-
 def notifications_nowcast_week(notifications: DataFrame, start=ANALYSIS_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Notifications received per state and closed week, and how many the week will have in the end.
 

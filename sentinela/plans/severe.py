@@ -107,7 +107,8 @@ def _daily_counts(cases: DataFrame, keys: list[str], weight: str | None = None)
     return daily.withColumns(
         {
             "DT_INICIO_SEM_NOT": F.min("DT_NOTIFIC").over(w),
-            "N_DIAS_SEMANA": F.size(F.collect_set("DT_NOTIFIC").over(w)).cast("int"),
+            # One bit per day of the week.
+            "N_DIAS_SEMANA": F.bit_count(F.bit_or(F.expr("shiftleft(1, dayofweek(DT_NOTIFIC) - 1)")).over(w)).cast("int"),
         }
     )
 
@@ -116,17 +117,19 @@ def _weekly_counts(daily: DataFrame, keys: list[str]) -> DataFrame:
     return daily.groupBy(*keys, "week_start", "DT_INICIO_SEM_NOT", "N_DIAS_SEMANA").agg(F.sum("n").alias("n"))
 
 
-def _diagnosis_cases(cases: DataFrame) -> DataFrame:
-    return cases.select("SG_UF_NOT", "DT_NOTIFIC", K.diagnosis_class("CLASSI_FIN").alias("CLASSI_FIN"))
+def _diagnosis_cases(cases: DataFrame, *more: str) -> DataFrame:
+    return cases.select("SG_UF_NOT", "DT_NOTIFIC", K.diagnosis_class("CLASSI_FIN").alias("CLASSI_FIN"), *more)
 
 
-def severe_by_diagnosis(cases: DataFrame, report_start=SEVERE_REPORT_START) -> DataFrame:
+def severe_by_diagnosis(cases: DataFrame, report_start=SEVERE_REPORT_START, weight: str | None = None) -> DataFrame:
     """Counts per state, week and diagnosis, without the latest week and early weeks.
 
-    ``cases`` are enriched cases, or :func:`severe_cases_from` rows (same counts).
+    ``cases`` are enriched cases, or :func:`severe_cases_from` rows (same counts),
+    or rows that stand for as many cases as their column ``weight`` says.
     """
     keys = ["SG_UF_NOT", "CLASSI_FIN"]
-    counts = _weekly_counts(_daily_counts(_diagnosis_cases(cases), keys), keys)
+    rows = _diagnosis_cases(cases, *([weight] if weight else []))
+    counts = _weekly_counts(_daily_counts(rows, keys, weight), keys)
     # States x weeks x three classes: a bounded table, one window over it
     # (a join back would read the cases a second time).
     counts = counts.withColumn("_latest", F.max("week_start").over(Window.partitionBy()))
@@ -182,10 +185,16 @@ def severe_by_management(
     cases is one row per day, not a hot join key. Facility and legal-nature
     codes are unique, so the lookup neither adds nor drops counted cases.
     """
-    cases = severe_cases_from(severe, start).where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1))
+    cases = severe_cases_from(severe, start).withColumn("_n", F.lit(1).cast("bigint"))
+    return management_of_counts(cases, facilities, legal_natures, uf)
+
+
+def management_of_counts(counts: DataFrame, facilities: DataFrame, legal_natures: DataFrame, uf: str = "RJ") -> DataFrame:
+    """The table of :func:`severe_by_management` from rows that each stand for ``_n`` cases."""
+    cases = counts.where((F.col("SG_UF_NOT") == uf) & (F.col("HOSPITAL") == 1))
     per_facility = cases.groupBy(
         "SG_UF_NOT", "DT_NOTIFIC", _facility_code().alias("_codigo"), K.icu_class("UTI").alias("UTI")
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    ).agg(F.sum("_n").alias("_n"))
     fac = _facilities_with_nature(facilities, legal_natures).select("CO_CNES", "DS_NATUREZA_JUR")
     counted = per_facility.join(fac, per_facility["_codigo"] == fac["CO_CNES"], "left").withColumn(
         "GESTAO", K.management("DS_NATUREZA_JUR")

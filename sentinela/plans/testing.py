@@ -13,7 +13,7 @@ from sentinela.functions.calendar import epi_week_columns, parse_iso_date, week_
 from sentinela.functions.numeric import ratio_or_null, round_half_even, sum0, whole_percent
 from sentinela.functions.text import percent_text, thousands
 from sentinela.operators import filters
-from sentinela.operators.aggregates import COUNT_COLUMNS, outcome_count_columns, sum_counts, with_resulted_and_positivity
+from sentinela.operators.aggregates import COUNT_COLUMNS, outcome_count_columns, sum_by_prefix, sum_counts, with_resulted_and_positivity
 from sentinela.operators.reshape import unpivot
 from sentinela.operators.windows import rank_by_latest_value, with_position
 from sentinela.plans.registry import municipality_dimension
@@ -21,6 +21,8 @@ from sentinela.sources.text_files import scan_file_set
 
 # Default name pattern of the notification source files.
 NOTIFICATION_FILE_PATTERN = r"^dados-.*\.csv(\.gz)?$"
+# Names of the files that a scan takes unless told otherwise.
+SCANNED_FILE_PATTERN = r"^dados-.*\.csv$"
 # First week of the municipal extract.
 EXPORT_START = "2020-03-15"
 
@@ -37,7 +39,7 @@ NOTIFICATION_FILE_SCHEMA = T.StructType(
 )
 
 
-def scan_notification_files(spark, root: str, pattern: str = NOTIFICATION_FILE_PATTERN, schema=NOTIFICATION_FILE_SCHEMA) -> DataFrame:
+def scan_notification_files(spark, root: str, pattern: str = SCANNED_FILE_PATTERN, schema=NOTIFICATION_FILE_SCHEMA) -> DataFrame:
     """Every notification file under ``root`` whose name matches ``pattern``, typed.
 
     A file whose header does not carry the declared columns in the declared
@@ -256,7 +258,7 @@ def tests_week_type(state_week: DataFrame, uf: str | None = ALL_STATES, lo=DEFAU
 def tests_pcr_by_state(municipal: DataFrame) -> DataFrame:
     """All-time RT-PCR counts and positivity (3 decimals, ties to even) per known state."""
     rows = municipal.where((F.col("tipo_teste") == K.PCR) & F.col("uf").isNotNull())
-    agg = rows.groupBy("uf").agg(*sum_counts(COUNT_COLUMNS))
+    agg = sum_by_prefix(rows, "testes_", ["uf"], sum_counts(["casos_confirmados"]))
     agg = with_resulted_and_positivity(agg, "_rate")
     return agg.select("uf", *COUNT_COLUMNS, "testes_com_resultado", round_half_even("_rate", 3).alias("taxa_positivo"))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentinela.operators.aggregates import COUNT_COLUMNS
-from sentinela.plans import jobs
+from sentinela.plans import comparison, jobs
 from sentinela.sources import sinks
 from tests.compare import assert_same_rows
 
@@ -48,3 +48,17 @@ def test_text_and_small_numbers_come_back_unchanged(spark, tmp_path, sep, comma)
     back = sinks.write_and_reload(spark, df, str(tmp_path / "t.csv"), sep=sep, decimal_comma=comma)
     assert sorted(map(tuple, back.collect())) == rows
     assert not spark.read.text(str(tmp_path / "t.csv")).where(F.col("value").rlike(r"\dE")).count()
+
+
+def test_copies_with_other_numbers_count_once(spark):
+    # Made-up feeds in which a second copy differs from the first.
+    day = dt.date(2021, 3, 3)
+    state = spark.createDataFrame([(day, "SP", 5), (day, "SP", 7), (day, "RJ", 1)], "date date, state string, newCases bigint")
+    city = spark.createDataFrame([(day, "SP", "1", 4), (day, "SP", "1", None)], "date date, state string, ibgeID string, newCases bigint")
+    place = spark.createDataFrame([], "date date, state string, city_ibge_code string, place_type string, new_confirmed bigint")
+    columns = "notificacao_id bigint, arquivo string, dataNotificacao string, municipioIBGE string, evolucaoCaso string, resultadoTeste string, classificacaoFinal string"
+    row = (1, "dados-sp-1.csv", "2021-03-03", "9", None, "Positivo", None)
+    notifications = spark.createDataFrame([row, (*row[:2], "2021-03-04", *row[3:])], columns)
+    registry = spark.createDataFrame([(9, "A", ((("SP",),),))], "id bigint, nome string, microrregiao struct<mesorregiao: struct<UF: struct<sigla: string>>>")
+    got = {r.uf: r for r in comparison.case_feeds_reconcile(state, city, place, notifications, registry).collect()}
+    assert (got["SP"].casos_estado, got["SP"].casos_municipios, got["SP"].casos_notificados) == (7, 4, 1)

@@ -68,14 +68,24 @@ def test_date_parsing(spark):
 def test_date_shapes_match_full_pattern(spark):
     # Made-up odd texts: signs, spaces, line breaks, non-ASCII digits, short and long forms.
     texts = [
-        "2021-06-08", "2021-06-08T", "2021-06-08T10:00", "2021-06-08T10:00\nx", "2021-06-08\n",
+        "2021-06-08", "2021-06-08T", "2021-06-08Tx", "2021-06-08T24:00", "2021-06-08T9:00", "2021-06-08T10:60", "2021-06-08T10",
+        "2021-06-08T21:33:59Z", "2021-06-08T21:33:00.000Z", "2021-06-08T21:33:00-03:00", "2021-06-08T21:33:60Z", "2021-06-08T10:00", "2021-06-08T10:00\nx", "2021-06-08\n",
         "2021-06-08 10:00", " 2021-06-08", "+021-06-08", "2021-6-08", "2021-06-8", "20210608",
         "2021-13-01", "2021-02-29", "2020-02-29", "2021-06-08t10", "٢٠٢١-06-08", "2021/06/08", "",
         "08/06/2021", "8/06/2021", "08/06/2021 ", "08/06/2021\n", "29/02/2021", "29/02/2020", "08-06-2021",
     ]
 
+    def is_time(text):
+        try:
+            return bool(dt.time.fromisoformat(text))
+        except ValueError:
+            return False
+
     def expected_iso(t):
-        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?", t):
+        day, mark, time = t.partition("T")
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
+            return None
+        if mark and not (re.match("[0-9]{2}:", time) and is_time(time)):
             return None
         try:
             return D.fromisoformat(t[:10])
