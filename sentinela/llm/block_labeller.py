@@ -17,10 +17,12 @@ import numpy as np
 
 from sentinela.llm.html_blocks import Block
 
-PATH, INNER, WORD, HIDDEN = 96, 16, 32, 16
+PATH, INNER, WORD, HIDDEN = 224, 32, 16, 24
 WIDTH = PATH + INNER + WORD + 6
 # Block vectors scored at once, padding included, which bounds memory.
 CELLS = 1 << 14
+# Composed pages to learn from.
+COMPOSED_PAGES = 3000
 
 # Ways in which pages hold their article, and what they put around it.
 ARTICLE_PATHS = (
@@ -35,12 +37,21 @@ AROUND_PATHS = (
     "form", "form p", "form label", "form div", "div .newsletter p", "div .subscribe form p", "div .search form",
 )
 AFTER_PATHS = (
-    "aside", "aside p", "aside ul li", "div .sidebar p", "div .sidebar ul li", "div .widget p", "div .related ul li",
-    "div .share", "div .social ul li", "div .tags",
-    "section .comments p", "section .comments article p", "div .comments div .comment p", "div .comment p",
-    "ol .comments li p", "div .comment .body p", "section .comments h2", "div .responses p", "div .discussion p",
+    "aside", "aside p", "aside h3", "aside ul li", "div .sidebar p", "div .sidebar ul li", "div .widget p", "div .widget h4",
+    "div .related ul li", "div .related .posts", "div .share", "div .social ul li", "div .tags", "div .newsletter form p",
     "footer", "footer p", "footer ul li", "div .footer", "div .footer p", "div .copyright", "div .legal p",
 )
+# Where readers write: the names of the section and of one remark in it.
+REMARK_SECTIONS = (
+    "section .comments", "div .comments", "div .comments ol .commentlist li", "ol .commentlist li", "ol .comments li",
+    "ul .comment .list li", "div .responses", "div .replies", "div .discussion", "div .respond", "section .comments article", "div .thread .comments",
+)
+REMARKS = ("p", "div .comment p", "div .comment .body p", "div .comment", "div .reply p", "li .comment p")
+# What stands between the paragraphs of an article.
+INSETS = (
+    "h2", "h2", "h3", "ul li", "ul li", "ul li", "ol li", "ol li", "blockquote p", "table tr td", "table tr th", "pre",
+    "figure figcaption", "dl dt", "dl dd",
+)
 
 
 @lru_cache(maxsize=1 << 16)
@@ -53,7 +64,8 @@ def vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), WIDTH), np.float32)
     for row, block in zip(out, blocks):
         for name in block.path:
-            row[_slot(name, PATH)] = 1
+            # Two places for each name, so that hardly any two names look alike.
+            row[_slot(name, PATH)] = row[_slot(name + " again", PATH)] = 1
         if block.path:
             row[PATH + _slot(block.path[-1], INNER)] = 1
         words = block.text.lower().split()
@@ -190,44 +202,63 @@ def marked_article(blocks: list[Block]) -> np.ndarray | None:
     """Labels of a page that marks its article by an element of that name; None if it does not."""
     apart = {"nav", "aside", "footer", "form", "header"}
     inside = np.array(["article" in b.path and not apart & {*b.path} for b in blocks], bool)
-    remarks = any(n.startswith((".comment", ".respon", ".discuss")) for b in blocks for n in b.path)
+    remarks = any(n.startswith((".comment", ".respon", ".discuss", ".repl")) for b in blocks for n in b.path)
     return inside if inside.any() and not remarks else None
 
 
 def composed_page(rng: random.Random, prose: list[str], short: list[str]) -> tuple[list[Block], np.ndarray]:
-    """A page with an article and surroundings in an invented layout, from given texts, with its labels."""
-    outer = ("html", "body", *rng.choice(["", "", "div .page", "div .wrapper", "div .container"]).split())
+    """A page with an article and surroundings in an invented layout, from given texts, with its labels.
+
+    Links occur inside and outside articles, and some boxes have names that say nothing.
+    """
     blocks: list[Block] = []
     labels: list[bool] = []
 
-    def add(path: str, texts: list[str], article: bool) -> None:
-        linked = not article and ("li" in path or rng.random() < 0.2)
-        for text in texts:
-            blocks.append(Block(text, (*outer, *path.split()), len(text) if linked else 0))
-            labels.append(article)
+    def box() -> str:
+        return "div ." + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+
+    outer = ("html", "body", *rng.choice(["", "", "div .page", "div .wrapper", "div .container", box()]).split())
+
+    def add(path: str, text: str, article: bool, linked: float = 0) -> None:
+        blocks.append(Block(text, (*outer, *path.split()), round(linked * len(text))))
+        labels.append(article)
 
     def around(paths: tuple[str, ...], most: int) -> None:
         for path in rng.sample(paths, rng.randint(1, most)):
             wordy = path.endswith(" p") or path in ("aside", "footer", "div .ad")
             pool = prose if wordy and rng.random() < 0.6 else short
-            add(path, [rng.choice(pool) for _ in range(rng.randint(1, 5))], False)
+            linked = rng.random() < (0.9 if "li" in path else 0.3)
+            for _ in range(rng.randint(1, 5)):
+                add(path, rng.choice(pool), False, linked)
 
     around(AROUND_PATHS, 4)
-    home = rng.choice(ARTICLE_PATHS)
+    home = rng.choice(ARTICLE_PATHS) if rng.random() < 0.6 else rng.choice([box(), f"{box()} {box()}", f"article {box()}"])
     if rng.random() < 0.8:
-        add(f"{home} {rng.choice(['h1', 'h1', 'h2', 'header h1'])}", [rng.choice(short)], True)
+        add(f"{home} {rng.choice(['h1', 'h1', 'h2', 'header h1'])}", rng.choice(short), True)
     inner = rng.choice(["p", "p", "p", "p", "div", ""])
+    links = rng.choice([0, 0.3, 0.8])
     for _ in range(rng.randint(1, 10)):
-        add(f"{home} {inner}", [rng.choice(prose)], True)
-        if rng.random() < 0.15:
-            add(f"{home} {rng.choice(['h2', 'ul li', 'blockquote p', 'table tr td', 'pre', 'figure figcaption'])}", [rng.choice(short)], True)
+        add(f"{home} {inner}", rng.choice(prose), True, rng.choice([1, rng.random(), rng.random()]) if rng.random() < links else 0)
+        if rng.random() < 0.3:
+            insets, pool = rng.choices(INSETS, k=rng.randint(1, 2)), rng.choice([short, short, prose])
+            for _ in range(rng.randint(1, 6)):
+                add(f"{home} {rng.choice(insets)}", rng.choice(pool), True, rng.choice([1, 1, rng.random()]) if rng.random() < links else 0)
         if rng.random() < 0.06:
-            add(f"{home} {rng.choice(['div .ad', 'aside p', 'div .related ul li', 'form p'])}", [rng.choice(short)], False)
+            add(f"{home} {rng.choice(['div .ad', 'div .advert', 'aside p', 'div .related ul li', 'form p'])}", rng.choice(short), False, rng.random() < 0.5)
+    if rng.random() < 0.6:
+        section, remark = rng.choice(REMARK_SECTIONS), rng.choice(REMARKS)
+        section = f"{home} {section}" if rng.random() < 0.2 else section
+        if rng.random() < 0.6:
+            add(f"{section} {rng.choice(['h2', 'h3', 'p'])}", rng.choice(short), False)
+        for _ in range(rng.randint(1, 5)):
+            if rng.random() < 0.4:
+                add(rng.choice([section, f"{section} {remark}"]).removesuffix(" p"), rng.choice(short), False, rng.random() < 0.3)
+            add(f"{section} {remark}", rng.choice(rng.choice([short, prose, prose])), False, rng.choice([0, 0, 0, 1]) * rng.random())
     around(AFTER_PATHS, 5)
     return blocks, np.array(labels)
 
 
-def train(pages: list[list[Block]], steps: int = 500, batch: int = 32, rate: float = 0.01, seed: int = 3) -> Labeller:
+def train(pages: list[list[Block]], steps: int = 800, batch: int = 32, rate: float = 0.01, seed: int = 3) -> Labeller:
     """Learn from pages that mark their article and from composed pages with the same texts."""
     rng = random.Random(seed)
     texts = [b.text for page in pages for b in page]

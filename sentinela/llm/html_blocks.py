@@ -6,9 +6,12 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
+# Comments, declarations and tags, as browsers read them: a comment may also end at once or by --!>, quotes
+# only count at the beginning of a value, and a tag that the page breaks off has no text.
 PIECES = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.DOTALL,
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/[^a-zA-Z>])[^>]*>|</>
+    |<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)|[^>])*+)(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[a-z]+")
@@ -102,7 +105,7 @@ def blocks(html: str) -> list[Block]:
         elif tag == "option" and not piece["end"]:
             at = option_end(html, at)
         elif tag in RAW and not piece["end"]:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
+            close = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
         elif tag in INLINE:
             links += {"a": 1}.get(tag, 0) * (-1 if piece["end"] else 1)

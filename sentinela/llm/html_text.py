@@ -30,7 +30,9 @@ def main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
     """``page_id``, ``url``, ``text`` and its length ``n_chars`` for every page.
 
     The blocks of the article are joined by line feeds, whole and in page order.
-    A page that is null, empty or without an article has an empty text.
+    A page that is null, empty or without an article has an empty text. Rows that
+    repeat a ``page_id`` are read each; other columns are left aside, and an empty
+    table gives an empty one. A page is held whole in one task, whatever its length.
     """
     schema = StructType([pages.schema["page_id"], pages.schema["url"], *StructType.fromDDL("text string, n_chars bigint")])
     arrow = to_arrow_schema(schema)

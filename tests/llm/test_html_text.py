@@ -1,13 +1,16 @@
 """Main text of pages: parsing, the network's slopes, and whole pages in several layouts."""
 
 import random
+import re
 
 import numpy as np
+import pytest
 
 from sentinela.llm import block_labeller as labeller
 from sentinela.llm import html_text
 from sentinela.llm.html_blocks import blocks
 from tests.llm.corpora import sentence
+from tests.llm.layouts import LAYOUTS
 
 LAYOUT = (
     '<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body>'
@@ -82,17 +85,66 @@ def test_articles_of_whole_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found) and len(found) == len(rows)
 
 
-def test_composed_layouts_are_told_apart():
-    texts = [sentence(random.Random(n), 25) for n in range(50)]
-    short = [sentence(random.Random(n), 3) for n in range(50)]
-    model = labeller.train([[labeller.Block(t, ("html", "body", "article", "p"), 0)] for t in texts + short])
+TEXTS = [sentence(random.Random(n), 10 + n % 50).capitalize() + "." for n in range(300)]
+SHORT = [sentence(random.Random(n), 1 + n % 6) for n in range(300)]
+
+
+@pytest.fixture(scope="module")
+def model():
+    rng = random.Random(3)
+    pools = (SHORT, SHORT, SHORT, SHORT, TEXTS, TEXTS, TEXTS, TEXTS, SHORT)
+    return labeller.train([blocks(LAYOUT.format(*map(rng.choice, pools))) for _ in range(200)])
+
+
+def test_composed_layouts_are_told_apart(model):
     rng = random.Random(77)
-    pages = [labeller.composed_page(rng, texts, short) for _ in range(200)]
+    pages = [labeller.composed_page(rng, TEXTS, SHORT) for _ in range(200)]
     found = model.label([labeller.vectors(p) for p, _ in pages])
     wrong = sum((a != b).sum() for a, (_, b) in zip(found, pages))
     assert wrong < 0.03 * sum(len(p) for p, _ in pages)
 
 
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_layouts_that_training_does_not_compose(model, name):
+    rng, right = random.Random(name), 0
+    for _ in range(100):
+        # Each text carries a mark that says whether it belongs to the article.
+        def text(marker):
+            pool = {"{": TEXTS, "|": rng.choice([TEXTS, SHORT])}.get(marker[0][0], SHORT)
+            return rng.choice(pool) + ("\x01" if marker[0][0] in "{[" else "\x02")
+
+        page = blocks("<html><body>" + re.sub(r"[{\[(|]\d[}\])|]", text, LAYOUTS[name]))
+        wanted = ["\x01" in b.text for b in page]
+        plain = [re.sub("[\x01\x02]", "", b.text) for b in page]
+        page = [labeller.Block(t, b.path, min(b.linked, len(t))) for t, b in zip(plain, page)]
+        right += model.label([labeller.vectors(page)])[0].tolist() == wanted
+    assert right >= 98, right
+
+
+def test_markup_errors_lose_no_text():
+    for html, text in (
+        ("<!-->One", "One"),
+        ("<!--->One<!-- a --!> two", "One two"),
+        ("One<!-- a > b -- > c", "One"),
+        ('<p class="a"">One</p>', "One"),
+        ("<a href=/it's>One</a> isn't", "One isn't"),
+        ('<a href=/a?b="x>One</a> "two"', 'One "two"'),
+        ("<p title='x>y' class>One<p title=\"a", "One"),
+        ("</ x>One</><script>a</script x> two<?php 1 ?>", "One two"),
+        ("<p title = \"a > b\">One", "One"),
+    ):
+        assert [b.text for b in blocks(html)] == [text], html
+
+
+def test_repeated_ids_other_columns_and_a_very_long_page(spark):
+    schema = "page_id bigint, url string, html string, text string, n_chars string"
+    long = "".join(f"<p>{t}</p>" for t in TEXTS * 60)
+    rows = [(1, "a", "<article><p>One.</p></article>", "x", "y"), (1, "a", "<article><p>Two.</p></article>", "x", "y"), (None, None, f"<article>{long}</article>", None, None)]
+    pages = spark.createDataFrame(rows, schema)
+    found = html_text.main_text(pages, labeller.Labeller.new(np.random.default_rng(0)))
+    assert found.columns == ["page_id", "url", "text", "n_chars"] and sorted(str(r.page_id) for r in found.collect()) == ["1", "1", "None"]
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert html_text.main_text(pages, html_text.learn(pages)).count() == 0
