@@ -21,6 +21,7 @@ from sentinela.plans import quality as Q
 from sentinela.plans import registry as R
 from sentinela.plans import severe as S
 from sentinela.plans import testing as T
+from sentinela.plans import transmission
 from sentinela.sources import sinks
 from sentinela.sources.store import path_exists
 from sentinela.sources.tables import Tables
@@ -403,6 +404,17 @@ def severe_by_management(spark: SparkSession, tables_dir: str, uf: str = "RJ") -
     return S.severe_by_management(t.severe_cases, t.health_facilities, t.legal_natures, uf)
 
 
+def severe_care_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting times of severe cases for hospital and intensive care, per state and management."""
+    t = Tables(spark, tables_dir)
+    return S.severe_care_delays(t.severe_cases, t.health_facilities, t.legal_natures)
+
+
+def reproduction_number_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reproduction number of every municipality and state."""
+    return transmission.reproduction_number_day(Tables(spark, tables_dir).place_daily_cases)
+
+
 def facility_management(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return S.facility_management(t.health_facilities, t.legal_natures)

@@ -219,6 +219,42 @@ def _management_weeks(counted: DataFrame) -> DataFrame:
     )
 
 
+def severe_care_delays(severe: DataFrame, facilities: DataFrame, legal_natures: DataFrame, start=ANALYSIS_START) -> DataFrame:
+    """Days that hospitalised cases wait for a bed and then for intensive care, per state and management.
+
+    A case counts for a stage if both its dates are present; one with negative
+    days only counts as inconsistent. The median and the 90th percentile are the
+    smallest numbers of days that as many cases do not exceed. Cases are counted
+    per facility and number of days before the registry lookup.
+    """
+    cases = severe_cases_from(severe, start).where("HOSPITAL = 1")
+    stages = F.array(
+        *[
+            F.struct(F.lit(name).alias("etapa"), F.datediff(last, first).alias("dias"))
+            for name, first, last in (("internação", "DT_SIN_PRI", "DT_INTERNA"), ("UTI", "DT_INTERNA", "DT_ENTUTI"))
+        ]
+    )
+    waits = cases.select("SG_UF_NOT", _facility_code().alias("_codigo"), F.inline(stages)).where("dias is not null")
+    counts = waits.groupBy("SG_UF_NOT", "_codigo", "etapa", "dias").agg(F.count(F.lit(1)).alias("_n"))
+    fac = _facilities_with_nature(facilities, legal_natures).select("CO_CNES", "DS_NATUREZA_JUR")
+    managed = counts.join(fac, counts["_codigo"] == fac["CO_CNES"], "left").withColumn("GESTAO", K.management("DS_NATUREZA_JUR"))
+    keys = ["SG_UF_NOT", "GESTAO", "etapa"]
+    days = managed.groupBy(*keys, "dias").agg(F.sum("_n").alias("_n"))
+    valid = F.when(F.col("dias") >= 0, F.col("_n"))
+    group = Window.partitionBy(*keys)
+    days = days.withColumns({"_up_to": F.sum(valid).over(group.orderBy("dias")), "_all": F.sum(valid).over(group)})
+
+    def reached(percent: int):
+        return F.min(F.when((F.col("dias") >= 0) & (100 * F.col("_up_to") >= percent * F.col("_all")), F.col("dias")))
+
+    return days.groupBy(*keys).agg(
+        sum0(valid).alias("casos"),
+        sum0(F.when(F.col("dias") < 0, F.col("_n"))).alias("inconsistentes"),
+        reached(50).alias("dias_mediana"),
+        reached(90).alias("dias_p90"),
+    )
+
+
 def facility_join_misses(severe: DataFrame, facilities: DataFrame, start=ANALYSIS_START) -> DataFrame:
     """Per notifying state: cases, cases without facility code, cases whose code matched nothing.
 
