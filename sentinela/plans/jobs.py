@@ -20,8 +20,8 @@ from sentinela.plans import incremental as I
 from sentinela.plans import quality as Q
 from sentinela.plans import registry as R
 from sentinela.plans import severe as S
+from sentinela.plans import situation, transmission
 from sentinela.plans import testing as T
-from sentinela.plans import transmission
 from sentinela.sources import sinks
 from sentinela.sources.store import path_exists
 from sentinela.sources.tables import Tables
@@ -410,6 +410,14 @@ def severe_care_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.severe_care_delays(t.severe_cases, t.health_facilities, t.legal_natures)
 
 
+def municipality_situation(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current situation of every municipality in one table."""
+    t = Tables(spark, tables_dir)
+    return situation.municipality_situation(
+        t.municipality_registry, t.population_estimates, t.city_daily_cases, t.test_notifications, as_of
+    )
+
+
 def reproduction_number_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily reproduction number of every municipality and state."""
     return transmission.reproduction_number_day(Tables(spark, tables_dir).place_daily_cases)

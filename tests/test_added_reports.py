@@ -62,3 +62,30 @@ def test_copies_with_other_numbers_count_once(spark):
     registry = spark.createDataFrame([(9, "A", ((("SP",),),))], "id bigint, nome string, microrregiao struct<mesorregiao: struct<UF: struct<sigla: string>>>")
     got = {r.uf: r for r in comparison.case_feeds_reconcile(state, city, place, notifications, registry).collect()}
     assert (got["SP"].casos_estado, got["SP"].casos_municipios, got["SP"].casos_notificados) == (7, 4, 1)
+
+
+def test_situation_agrees_with_the_weekly_tables(spark, sf0001, odd_dir):
+    for tables in (sf0001, odd_dir):
+        rows = jobs.municipality_situation(spark, tables).collect()
+        week = dt.date(2022, 1, 9)
+        weekly = {}
+        for r in jobs.evolution_municipality_week(spark, tables).collect():
+            weekly.setdefault(r.ibgeID, {})[r.week_start] = (r.casos, r.obitos)
+        tests, last = {}, {}
+        for r in jobs.tests_municipality_week(spark, tables).collect():
+            last[r.municipio_ibge] = max(last.get(r.municipio_ibge, dt.date.min), r.week_start or dt.date.min)
+            if r.week_start == week and r.tipo_teste == "RT-PCR":
+                tests[r.municipio_ibge] = (r.testes_positivos, r.testes_positivos + r.testes_negativos + r.testes_inconclusivos)
+        assert len(rows) == len(last) and any(r.casos is not None for r in rows)
+        for r in rows:
+            weeks = weekly.get(r.municipio_ibge, {})
+            assert (r.casos, r.obitos) == weeks.get(week, (None, None)) and r.week_start == week
+            before = [weeks[w][0] for w in sorted(weeks) if w < week]
+            if r.casos is not None and before and before[-1]:
+                assert r.variacao == pytest.approx((r.casos - before[-1]) / before[-1])
+            assert (r.tendencia is None) == (r.casos is None)
+            positive, resulted = tests.get(r.municipio_ibge, (0, 0))
+            assert r.pcr_com_resultado == resulted
+            assert r.pcr_positividade == (pytest.approx(positive / resulted) if resulted else None)
+            opened = last[r.municipio_ibge]
+            assert r.ultima_notificacao is None if opened == dt.date.min else 0 <= (r.ultima_notificacao - opened).days < 7
