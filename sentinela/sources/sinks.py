@@ -8,6 +8,8 @@ instead of its lineage.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +78,22 @@ def format_for_text(df: DataFrame, decimal_comma: bool, null_value: str = "NA")
     return df.select(*cols)
 
 
+@contextmanager
+def open_partition_files(spark: SparkSession, most: int):
+    """While the block runs, a task that writes partitions keeps up to ``most`` files open and sorts no rows.
+
+    Otherwise Spark sorts the rows of each task by partition, which takes memory, or
+    disk, for all of them. Rows of further partitions are still sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_csv(
     df: DataFrame,
     path: str,

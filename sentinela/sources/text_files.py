@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 LATIN1 = "ISO-8859-1"
 # Bytes from which only the beginning of a file is read for its first line.
-LARGE_FILE = 64 * 1024 * 1024
+LARGE_FILE = 1024 * 1024
 
 
 def _text_schema(names) -> T.StructType:
