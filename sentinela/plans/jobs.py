@@ -217,7 +217,8 @@ def notifications_validate(
     """
     root = _out(spark, "notifications_validate", out_dir)
     checked = Q.with_status(Q.with_reason(Tables(spark, tables_dir).test_notifications, start, as_of))
-    checked.write.mode("overwrite").partitionBy("status").parquet(f"{root}/checked")
+    with sinks.open_partition_files(spark, 2):
+        checked.write.mode("overwrite").partitionBy("status").parquet(f"{root}/checked")
     quarantined = Q.quarantine(_status_rows(spark, root, checked, Q.QUARANTINE))
     quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("linhas")).coalesce(1).write.mode("overwrite").parquet(
         f"{root}/reason_counts"

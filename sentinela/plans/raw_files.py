@@ -70,7 +70,8 @@ def notification_records_quarantine(
         F.when(fields.isNull(), "notificacoes").otherwise("quarentena").alias("tabela"),
     )
     path = f"{out_dir or run_dir(spark, 'notification_records_quarantine')}/registros"
-    table.write.mode("overwrite").partitionBy("tabela").parquet(path)
+    with sinks.open_partition_files(spark, 2):
+        table.write.mode("overwrite").partitionBy("tabela").parquet(path)
     return spark.read.schema(table.schema).parquet(path).where("tabela = 'quarentena'").select(
         "arquivo", "notificacao_id", "campos", "motivo", "registro"
     )

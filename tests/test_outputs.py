@@ -6,12 +6,13 @@ from __future__ import annotations
 import glob
 import os
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from sentinela.config import shared_dir
 from sentinela.plans import jobs
 from sentinela.plans import quality as Q
+from sentinela.plans import raw_files
 from sentinela.plans import testing as T
 from sentinela.sources import sinks
 from sentinela.sources.tables import Tables
@@ -136,6 +137,23 @@ def test_validation_without_quarantined_rows(spark, tmp_path):
     assert jobs.validated_clean(spark, out).count() == 2
 
 
+def test_validation_and_quarantine_write_their_partitions_without_sorting(spark, sf0001, tmp_path, monkeypatch):
+    setting, before, seen = "spark.sql.maxConcurrentOutputFileWriters", "0", []
+    write = DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        seen.append((os.path.basename(path), spark.conf.get(setting)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    jobs.notifications_validate(spark, sf0001, out_dir=str(tmp_path))
+    files = str(tmp_path / "files")
+    spark.read.parquet(f"{sf0001}/test_notifications.parquet").write.option("header", True).csv(files)
+    raw_files.notification_records_quarantine(spark, files, out_dir=str(tmp_path))
+    assert seen == [("checked", "2"), ("reason_counts", before), ("registros", "2")]
+    assert spark.conf.get(setting) == before
+
+
 def test_single_file_output_is_one_file_from_many_partitions(spark, tmp_path):
     df = spark.range(0, 1000, numPartitions=8).select(F.col("id"), (F.col("id") * 0.5).alias("x"))
     path = str(tmp_path / "one.csv")
