@@ -156,7 +156,8 @@ def tests_municipality_export(
     """Municipal test table of one state or all, written as a semicolon file named by the state."""
     df = T.tests_municipality_export(_municipal(Tables(spark, tables_dir), ANALYSIS_START, as_of), uf, as_of)
     path = f"{_out(spark, 'tests_municipality_export', out_dir)}/{T.export_file_name(uf)}"
-    return sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True)
+    series = ["municipio_ibge", "municipio", "uf", "tipo_teste"]
+    return sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True, grouped_by=series)
 
 
 def tests_age_band_week(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, start=ANALYSIS_START) -> DataFrame:

@@ -154,6 +154,34 @@ def test_validation_and_quarantine_write_their_partitions_without_sorting(spark,
     assert spark.conf.get(setting) == before
 
 
+def test_rows_gathered_by_group_come_back_unchanged(spark, tmp_path):
+    names = F.when(F.col("id") % 7 > 0, F.concat(F.lit("São; \"x\"\n"), (F.col("id") % 7).cast("string")))
+    day = F.date_add(F.lit("2021-01-03").cast("date"), (F.col("id") / 7).cast("int"))
+    df = spark.range(0, 3000, numPartitions=8).select(
+        names.alias("nome"), day.alias("dia"), F.when(F.col("id") % 5 > 0, F.col("id") * 0.5).alias("x")
+    )
+    df = df.union(df.limit(10))
+    path = str(tmp_path / "groups.csv")
+    back = sinks.write_and_reload(spark, df, path, sep=";", decimal_comma=True, single_file=True, grouped_by=["nome"])
+    assert len(glob.glob(f"{path}/part-*")) == 1
+    assert_same_rows(back, df.columns, df.collect())
+
+
+def test_municipal_extract_moves_one_row_per_series(spark, sf0001, tmp_path, monkeypatch):
+    frame = type(spark.range(1))
+    moved, repartition = [], frame.repartition
+
+    def counted(self, number, *columns):
+        moved.append(self.count())
+        return repartition(self, number, *columns)
+
+    monkeypatch.setattr(frame, "repartition", counted)
+    table = jobs.tests_municipality_export(spark, sf0001, out_dir=str(tmp_path))
+    monkeypatch.undo()
+    assert moved == [table.select("municipio_ibge", "tipo_teste").distinct().count()]
+    assert moved[0] < table.count()
+
+
 def test_single_file_output_is_one_file_from_many_partitions(spark, tmp_path):
     df = spark.range(0, 1000, numPartitions=8).select(F.col("id"), (F.col("id") * 0.5).alias("x"))
     path = str(tmp_path / "one.csv")
